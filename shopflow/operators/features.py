@@ -40,6 +40,7 @@ NO_ORDER_DAYS = 999
 MAX_RECENCY_DAYS = 365
 CHURN_AFTER_DAYS = 30
 HIGH_VALUE_SPEND = 5000
+MONEY = "decimal(38,9)"
 
 CLICK_COLUMNS = ["event_id", "customer_id", "product_id", "event_type", "session_id", "event_timestamp", "cart_value"]
 RETURN_COLUMNS = ["return_id", "order_id", "customer_id", "return_date", "refund_amount", "reason"]
@@ -73,12 +74,17 @@ def customer_features(customers: DataFrame, orders: DataFrame, returns: DataFram
     cutoff = F.lit(dt.datetime.combine(feature_date, dt.time())).cast("timestamp_ntz")
 
     known = orders.filter(F.col("order_date") <= d)
+    # Money is summed as decimal, so a feature value never depends on the order
+    # in which partitions are combined.
+    amount = F.col("total_amount").cast(MONEY)
+    in_90 = F.col("order_date") >= F.date_sub(d, 90)
     order_agg = known.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
         F.count_if(F.col("order_date") >= F.date_sub(d, 30)).alias("order_count_30d"),
-        F.count_if(F.col("order_date") >= F.date_sub(d, 90)).alias("order_count_90d"),
-        F.avg(F.when(F.col("order_date") >= F.date_sub(d, 90), F.col("total_amount"))).alias("avg_order_value_90d"),
-        F.sum("total_amount").alias("total_spend_lifetime"),
+        F.count_if(in_90).alias("order_count_90d"),
+        safe_ratio(F.sum(F.when(in_90, amount)).cast("double"), F.count(F.when(in_90, amount)))
+        .alias("avg_order_value_90d"),
+        F.sum(amount).cast("double").alias("total_spend_lifetime"),
         F.count(F.lit(1)).alias("orders"),
         F.count("promo_id").alias("promo_orders"),
     )

@@ -102,8 +102,9 @@ o AS (SELECT * FROM ({CURRENT_ORDERS_SQL}) co WHERE order_date <= {d}),
 oa AS (
   SELECT customer_id, max(order_date) AS last_order_date,
     count_if(order_date >= {d} - 30) AS c30, count_if(order_date >= {d} - 90) AS c90,
-    avg(CASE WHEN order_date >= {d} - 90 THEN total_amount END) AS a90,
-    sum(total_amount) AS spend, count(*) AS n, count(promo_id) AS np
+    CAST(sum(CASE WHEN order_date >= {d} - 90 THEN CAST(total_amount AS DECIMAL(38,9)) END) AS DOUBLE)
+      / count(CASE WHEN order_date >= {d} - 90 THEN total_amount END) AS a90,
+    CAST(sum(CAST(total_amount AS DECIMAL(38,9))) AS DOUBLE) AS spend, count(*) AS n, count(promo_id) AS np
   FROM o WHERE customer_id IS NOT NULL GROUP BY customer_id
 ),
 r AS (SELECT DISTINCT return_id, order_id, customer_id, return_date, refund_amount, reason

@@ -70,15 +70,26 @@ def read_snapshot(
     return df.filter(F.col(date_col) == F.lit(snapshot_date)).drop(date_col)
 
 
+# Marker for a null field in exported CSV files.
+CSV_NULL = "\\N"
+
+
 def export_table(df: DataFrame, csv_path: str | None = None, json_path: str | None = None,
                  jdbc: dict | None = None) -> None:
     """Export a table as a CSV folder with a header, a JSON-lines folder and/or a database table.
 
-    Each target is replaced, never appended to. ``jdbc`` holds ``url``,
-    ``dbtable`` and connection ``properties`` for ``DataFrameWriter.jdbc``.
+    Each target is replaced, never appended to. CSV keeps values exactly:
+    surrounding spaces are not trimmed, empty strings are written as ``""``
+    and nulls as ``\\N``, so both survive a round trip. ``jdbc`` holds
+    ``url``, ``dbtable`` and connection ``properties`` for ``DataFrameWriter.jdbc``.
     """
     if csv_path:
-        df.write.mode("overwrite").option("header", True).option("escape", '"').csv(csv_path)
+        (
+            df.write.mode("overwrite").option("header", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", CSV_NULL).option("emptyValue", '""')
+            .csv(csv_path)
+        )
     if json_path:
         df.write.mode("overwrite").option("ignoreNullFields", False).json(json_path)
     if jdbc:

@@ -52,9 +52,9 @@ def feature_inputs(orders: DataFrame, returns: DataFrame, clicks: DataFrame) ->
     These are independent of the feature date, so a backfill can store them
     once and compute every date from the compact copies.
     """
-    current = latest_per_key(orders, "order_id").select(
-        "order_id", "customer_id", "order_date", "total_amount", "promo_id"
-    )
+    current = latest_per_key(
+        orders.select("order_id", "_ingest_ts", "customer_id", "order_date", "total_amount", "promo_id"), "order_id"
+    ).drop("_ingest_ts")
     rets = (
         returns.select(*RETURN_COLUMNS).distinct()
         .filter(F.col("order_id").isNotNull())
@@ -150,7 +150,7 @@ def forward_churn_label(customers: DataFrame, orders: DataFrame, feature_date: d
     """1 when the customer places no order in the ``horizon_days`` days after ``feature_date``."""
     d = F.lit(feature_date)
     active = (
-        latest_per_key(orders, "order_id")
+        latest_per_key(orders.select("order_id", "_ingest_ts", "customer_id", "order_date"), "order_id")
         .filter(F.col("customer_id").isNotNull())
         .filter((F.col("order_date") > d) & (F.col("order_date") <= F.date_add(d, horizon_days)))
         .select("customer_id")

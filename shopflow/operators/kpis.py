@@ -20,20 +20,31 @@ LTV_HIGH = 5000
 LTV_MID = 1000
 
 
-def current_orders(orders: DataFrame) -> DataFrame:
-    return latest_per_key(orders, "order_id")
+def _current(df: DataFrame, key: str, columns: list[str] | None) -> DataFrame:
+    """Latest version per key, reading only ``columns`` (all when None).
+
+    Projecting first lets the scan read just those columns; versions of a key
+    delivered at the same time are identical, so the chosen row is the same.
+    """
+    if columns is not None:
+        df = df.select(key, "_ingest_ts", *[c for c in columns if c not in (key, "_ingest_ts")])
+    return latest_per_key(df, key)
+
+
+def current_orders(orders: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    return _current(orders, "order_id", columns)
 
 
-def current_items(items: DataFrame) -> DataFrame:
-    return latest_per_key(items, "order_item_id")
+def current_items(items: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    return _current(items, "order_item_id", columns)
 
 
-def current_products(products: DataFrame) -> DataFrame:
-    return latest_per_key(products, "product_id")
+def current_products(products: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    return _current(products, "product_id", columns)
 
 
-def current_inventory(inventory: DataFrame) -> DataFrame:
-    return latest_per_key(inventory, "inventory_id")
+def current_inventory(inventory: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    return _current(inventory, "inventory_id", columns)
 
 
 def active(orders: DataFrame) -> DataFrame:
@@ -44,11 +55,11 @@ def active(orders: DataFrame) -> DataFrame:
 def daily_gmv(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per order date: sum of quantity x unit price over items of active orders."""
     per_order = (
-        current_items(items)
+        current_items(items, ["order_id", "quantity", "unit_price"])
         .groupBy("order_id")
         .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("gmv"))
     )
-    live = active(current_orders(orders)).filter(F.col("order_date").isNotNull()).select("order_id", "order_date")
+    live = active(current_orders(orders, ["order_date", "status"])).filter(F.col("order_date").isNotNull()).select("order_id", "order_date")
     return live.join(per_order, "order_id", "inner").groupBy("order_date").agg(F.sum("gmv").alias("gmv"))
 
 
@@ -57,7 +68,7 @@ def aov_by_segment(orders: DataFrame, customers: DataFrame) -> DataFrame:
     # Current orders are unique per order_id, so per-customer partial sums and
     # counts combine exactly into per-segment means and distinct order counts.
     per_customer = (
-        active(current_orders(orders))
+        active(current_orders(orders, ["customer_id", "status", "total_amount"]))
         .groupBy("customer_id")
         .agg(
             F.sum("total_amount").alias("amount"),
@@ -76,7 +87,7 @@ def aov_by_segment(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def repeat_purchase_rate(orders: DataFrame) -> DataFrame:
     """Share of ordering customers with two or more orders, any status (4 places)."""
     per_customer = (
-        current_orders(orders)
+        current_orders(orders, ["customer_id"])
         .filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -88,9 +99,9 @@ def repeat_purchase_rate(orders: DataFrame) -> DataFrame:
 
 def order_categories(items: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct (order_id, category_name) pairs of current items, named categories only."""
-    cats = current_products(products).select("product_id", "category_name")
+    cats = current_products(products, ["category_name"]).select("product_id", "category_name")
     return (
-        current_items(items)
+        current_items(items, ["order_id", "product_id"])
         .select("order_id", "product_id")
         .join(cats, "product_id", "left")
         .filter(F.col("category_name").isNotNull())
@@ -124,9 +135,9 @@ def return_rate_by_category(items: DataFrame, products: DataFrame, returns: Data
 
 def inventory_value(inventory: DataFrame, products: DataFrame) -> DataFrame:
     """Per product in inventory: mean stock x price, and whether any value is held."""
-    prices = current_products(products).select("product_id", "price")
+    prices = current_products(products, ["price"]).select("product_id", "price")
     value = (
-        current_inventory(inventory)
+        current_inventory(inventory, ["product_id", "stock_qty"])
         .select("product_id", "stock_qty")
         .join(prices, "product_id", "left")
         .groupBy("product_id")
@@ -137,7 +148,8 @@ def inventory_value(inventory: DataFrame, products: DataFrame) -> DataFrame:
 
 def executive_monthly(orders: DataFrame) -> DataFrame:
     """Per month of active orders: value, order count, mean value and distinct customers."""
-    live = active(current_orders(orders)).withColumn("month", F.date_format("order_date", "yyyy-MM"))
+    cols = ["customer_id", "order_date", "status", "total_amount"]
+    live = active(current_orders(orders, cols)).withColumn("month", F.date_format("order_date", "yyyy-MM"))
     return live.groupBy("month").agg(
         F.sum("total_amount").alias("gmv"),
         F.countDistinct("order_id").alias("order_count"),
@@ -149,7 +161,7 @@ def executive_monthly(orders: DataFrame) -> DataFrame:
 def customer_ltv(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Every customer with lifetime order count and value (all statuses) and a value tier."""
     per_customer = (
-        current_orders(orders)
+        current_orders(orders, ["customer_id", "total_amount"])
         .filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
@@ -176,9 +188,9 @@ def customer_ltv(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def inventory_health(inventory: DataFrame, products: DataFrame) -> DataFrame:
     """Per category: mean stock, write-off rows and inventory rows of inventory joined to products."""
-    cats = current_products(products).select("product_id", "category_name")
+    cats = current_products(products, ["category_name"]).select("product_id", "category_name")
     return (
-        current_inventory(inventory)
+        current_inventory(inventory, ["product_id", "stock_qty", "is_writeoff"])
         .join(cats, "product_id", "inner")
         .groupBy("category_name")
         .agg(
@@ -217,3 +229,38 @@ def return_rate_ranking(rates: DataFrame, threshold: float = HIGH_RISK_RETURN_RA
         F.lit(threshold * 100).alias("threshold_pct"),
         "high_risk",
     )
+
+
+def promotion_performance(promotions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per promotion: its discount, the current orders that carry it, their customers and value,
+    and the share of those orders placed inside the promotion's own date window.
+
+    Orders are aggregated per promotion before joining the (small) promotion
+    table, so each side shuffles once.
+    """
+    from shopflow.functions.cleaning import parse_iso_date, strip_ws
+
+    promos = latest_per_key(promotions, "promo_id").select(
+        "promo_id", "promo_name",
+        parse_iso_date("start_date").alias("start_date"), parse_iso_date("end_date").alias("end_date"),
+        strip_ws(F.regexp_replace(F.col("discount_pct"), "%$", "")).try_cast("double").alias("discount_pct"),
+    )
+    used = current_orders(orders, ["customer_id", "order_date", "total_amount", "promo_id"]).filter(
+        F.col("promo_id").isNotNull()
+    )
+    dated = used.join(promos.select("promo_id", "start_date", "end_date"), "promo_id", "inner")
+    inside = F.col("order_date").between(F.col("start_date"), F.col("end_date"))
+    per_promo = dated.groupBy("promo_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.countDistinct("customer_id").alias("customers"),
+        F.sum("total_amount").alias("total_amount"),
+        F.avg("total_amount").alias("avg_amount"),
+        F.count_if(inside).alias("_inside"),
+    )
+    return promos.join(per_promo, "promo_id", "left").select(
+        "promo_id", "promo_name", "discount_pct",
+        F.coalesce(F.col("orders"), F.lit(0)).cast("long").alias("orders"),
+        F.coalesce(F.col("customers"), F.lit(0)).cast("long").alias("customers"),
+        "total_amount", "avg_amount",
+        safe_ratio(F.col("_inside"), F.col("orders")).alias("in_window_share"),
+    )

@@ -270,3 +270,28 @@ SELECT CAST(row_number() OVER (ORDER BY return_rate DESC, category_name ASC) AS
   category_name, return_rate * 100 AS return_rate_pct, 15.0 AS threshold_pct, high_risk
 FROM ({RETURN_RATE_BY_CATEGORY_SQL}) r
 """
+
+
+def promotion_performance_view(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, customers, value and in-window share of the orders carrying each promotion."""
+    return kpis.promotion_performance(read_table(spark, root, "promotions"), ShopTables(spark, root).orders)
+
+
+PROMOTION_PERFORMANCE_SQL = f"""
+WITH p AS (
+  SELECT promo_id, promo_name,
+    CASE WHEN regexp_matches(start_date, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN try_strptime(start_date, '%Y-%m-%d')::DATE END
+      AS start_date,
+    CASE WHEN regexp_matches(end_date, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN try_strptime(end_date, '%Y-%m-%d')::DATE END
+      AS end_date,
+    TRY_CAST(trim(regexp_replace(discount_pct, '%$', '')) AS DOUBLE) AS discount_pct
+  FROM promotions QUALIFY row_number() OVER (PARTITION BY promo_id ORDER BY _ingest_ts DESC) = 1
+), o AS (SELECT * FROM ({CURRENT_ORDERS_SQL}) co WHERE promo_id IS NOT NULL),
+a AS (SELECT o.promo_id, count(*) AS orders, count(DISTINCT o.customer_id) AS customers,
+        sum(o.total_amount) AS total_amount, avg(o.total_amount) AS avg_amount,
+        sum(CASE WHEN o.order_date BETWEEN p.start_date AND p.end_date THEN 1 ELSE 0 END) AS inside
+      FROM o JOIN p ON o.promo_id = p.promo_id GROUP BY o.promo_id)
+SELECT p.promo_id, p.promo_name, p.discount_pct, coalesce(a.orders, 0) AS orders, coalesce(a.customers, 0) AS customers,
+  a.total_amount, a.avg_amount, a.inside / a.orders AS in_window_share
+FROM p LEFT JOIN a ON p.promo_id = a.promo_id
+"""

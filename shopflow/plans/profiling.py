@@ -58,9 +58,9 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 def measure_values(spark: SparkSession, root: str) -> DataFrame:
     """Long (measure, value) table of the distributions charted by :func:`histogram`."""
     t = ShopTables(spark, root)
-    orders = kpis.current_orders(t.orders).select(F.lit("order_amount").alias("measure"),
+    orders = kpis.current_orders(t.orders, ["total_amount"]).select(F.lit("order_amount").alias("measure"),
                                                   F.col("total_amount").alias("value"))
-    prices = kpis.current_products(read_table(spark, root, "products")).select(
+    prices = kpis.current_products(read_table(spark, root, "products"), ["price"]).select(
         F.lit("price").alias("measure"), F.col("price").alias("value"))
     raw = read_table(spark, root, "order_returns")
     refunds = clean_returns(raw.select(*source_columns(raw)).distinct()).select(
@@ -85,7 +85,7 @@ def value_counts(spark: SparkSession, root: str) -> DataFrame:
     t = ShopTables(spark, root)
     raw = read_table(spark, root, "order_returns")
     return profiling.value_counts({
-        "status": kpis.current_orders(t.orders).select("status"),
+        "status": kpis.current_orders(t.orders, ["status"]).select("status"),
         "segment": t.customers.select("segment"),
         "reason": raw.select(*source_columns(raw)).distinct().select("reason"),
     })
@@ -93,7 +93,7 @@ def value_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Box-plot statistics of positive stock quantities of current inventory rows."""
-    inv = kpis.current_inventory(ShopTables(spark, root).inventory)
+    inv = kpis.current_inventory(ShopTables(spark, root).inventory, ["stock_qty"])
     return profiling.box_stats(inv.filter(F.col("stock_qty") > 0), "stock_qty")
 
 
@@ -105,7 +105,7 @@ def describe_features(spark: SparkSession, root: str) -> DataFrame:
 def segment_order_value(spark: SparkSession, root: str) -> DataFrame:
     """Mean order amount per customer segment, cancelled orders included."""
     t = ShopTables(spark, root)
-    return profiling.segment_order_value(kpis.current_orders(t.orders), t.customers)
+    return profiling.segment_order_value(kpis.current_orders(t.orders, ["customer_id", "total_amount"]), t.customers)
 
 
 def top_return_categories(spark: SparkSession, root: str) -> DataFrame:
@@ -118,12 +118,14 @@ def top_return_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of order amount with being a repeat customer."""
-    return profiling.repeat_correlation(kpis.current_orders(ShopTables(spark, root).orders))
+    return profiling.repeat_correlation(
+        kpis.current_orders(ShopTables(spark, root).orders, ["customer_id", "total_amount"]))
 
 
 def promo_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Order count, mean and total amount with and without a promotion."""
-    return profiling.promo_comparison(kpis.current_orders(ShopTables(spark, root).orders))
+    return profiling.promo_comparison(
+        kpis.current_orders(ShopTables(spark, root).orders, ["promo_id", "total_amount"]))
 
 
 def script_language(spark: SparkSession, root: str) -> DataFrame:

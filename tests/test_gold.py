@@ -54,3 +54,10 @@ def test_publish_replaces_same_day(spark, sf001, tmp_path):
     assert first == again > 0
     stored = spark.read.parquet(gold.gold_path(lake, "daily_gmv"))
     assert stored.count() == first
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_promotion_performance_matches_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    out = gold.promotion_performance_view(spark, root)
+    assert assert_same_rows(out, duck(root), gold.PROMOTION_PERFORMANCE_SQL) > 0

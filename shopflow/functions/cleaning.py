@@ -44,6 +44,11 @@ EPOCH_MIN_SECONDS = 1_000_000_000
 _EPOCH_MAX_SECONDS = 253_402_300_799
 
 
+def wall_clock(value) -> Column:
+    """A zone-less timestamp literal for a naive datetime, independent of any time zone setting."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.cleaning import parse_iso_date
+from shopflow.functions.cleaning import parse_iso_date, wall_clock
 from shopflow.functions.numeric import safe_ratio
 from shopflow.operators.current import latest_per_key
 
@@ -71,7 +71,7 @@ def customer_features(customers: DataFrame, orders: DataFrame, returns: DataFram
     ``orders``, ``returns`` and ``clicks`` are the outputs of :func:`feature_inputs`.
     """
     d = F.lit(feature_date)
-    cutoff = F.lit(dt.datetime.combine(feature_date, dt.time())).cast("timestamp_ntz")
+    cutoff = wall_clock(dt.datetime.combine(feature_date, dt.time()))
 
     known = orders.filter(F.col("order_date") <= d)
     # Money is summed as decimal, so a feature value never depends on the order

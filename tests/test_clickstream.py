@@ -28,7 +28,7 @@ def test_late_arrivals_match_sql(spark, request, which):
 
 
 def test_sessions_stitch_across_midnight(spark):
-    # made-up events: one session crossing midnight, then a new session after a 31-minute gap
+    # made-up events: one session crossing midnight and an hour edge, then a new session after a 31-minute gap
     rows = [
         ("c1", "2024-01-01 23:50:00", "view", "s1", "e1"),
         ("c1", "2024-01-02 00:10:00", "purchase", "s1", "e2"),

@@ -136,7 +136,7 @@ def _new_customers(spark: SparkSession, rows: DataFrame, silver_path: str, run_n
     return first.join(known, "customer_id", "left_anti")
 
 
-def incremental_silver_refresh(spark: SparkSession, root: str, lake: str | None = None, runs: int = 3,
+def incremental_silver_refresh(spark: SparkSession, root: str, lake: str | None = None, runs: int = 2,
                                stop_in_last_run: bool = True) -> DataFrame:
     """Clean only the bronze batches not yet processed; reruns and restarts change nothing.
 
@@ -153,12 +153,12 @@ def incremental_silver_refresh(spark: SparkSession, root: str, lake: str | None
         bronze = read_table(spark, root, source)
         path = os.path.join(lake, "silver", table)
         log = BatchLog(spark, os.path.join(lake, "_log", table))
-        plan = chunks([b for b in batches_in_order(bronze) if b not in log.done()], runs)
+        done, latest = log.done(), log.latest_version()
+        plan = chunks([b for b in batches_in_order(bronze) if b not in done], runs)
+        run_no = 0 if latest is None else latest + 1
         for i, batch_ids in enumerate(plan):
             attempts = 2 if stop_in_last_run and i == len(plan) - 1 else 1
             for attempt in range(attempts):
-                latest = log.latest_version()
-                run_no = 0 if latest is None else latest + 1
                 rows = bronze.filter(F.col("_batch_id").isin(batch_ids))
                 cleaned = _new_customers(spark, rows, path, run_no) if table == "customers" else clean(rows)
                 report = quality.check(table, rows, cleaned, key, dt.datetime.now(),
@@ -168,6 +168,7 @@ def incremental_silver_refresh(spark: SparkSession, root: str, lake: str | None
                 storage.write_partitioned(cleaned.withColumn("_run", F.lit(run_no)), path, "_run")
                 if attempt == attempts - 1:
                     log.commit(batch_ids, run_no)
+            run_no += 1
         counts = spark.read.parquet(path).groupBy("_batch_id").agg(F.count(F.lit(1)).alias("rows"))
         out.append(counts.select(F.lit(table).alias("silver_table"), "_batch_id", "rows"))
     result = out[0]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import clickstream as ops
 from shopflow.plans.gold import CURRENT_ORDERS_SQL, ShopTables
-from shopflow.plans.silver import event_timestamp_sql
+from shopflow.plans.silver import EDGE_SPACE_SQL, event_timestamp_sql
 from shopflow.sources.landing import read_table
 
 
@@ -36,14 +36,13 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) over the landed tables.
-_WS = r"'^[\s\x{0b}\x{85}\x{1c}-\x{1f}\p{Z}]+|[\s\x{0b}\x{85}\x{1c}-\x{1f}\p{Z}]+$'"
 CLEAN_EVENTS_SQL = f"""
 WITH f AS (
   SELECT * FROM clickstream
   QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY _ingest_ts, _file_name, customer_id NULLS FIRST,
     product_id NULLS FIRST, event_type NULLS FIRST, session_id NULLS FIRST, "timestamp" NULLS FIRST,
     cart_value NULLS FIRST) = 1
-), t AS (SELECT *, regexp_replace(CAST("timestamp" AS VARCHAR), {_WS}, '', 'g') AS ts_text FROM f)
+), t AS (SELECT *, regexp_replace(CAST("timestamp" AS VARCHAR), {EDGE_SPACE_SQL}, '', 'g') AS ts_text FROM f)
 SELECT event_id, customer_id, product_id,
   CASE WHEN event_type = 'veiw' THEN 'view' WHEN event_type = 'clck' THEN 'click' ELSE event_type END AS event_type,
   session_id, {event_timestamp_sql('ts_text')} AS event_timestamp, cart_value,

@@ -15,7 +15,7 @@ from shopflow.plans.gold import (
     CURRENT_PRODUCTS_SQL,
     ShopTables,
 )
-from shopflow.plans.silver import SILVER_CUSTOMERS_SQL, SILVER_INVENTORY_SQL, _amount_sql
+from shopflow.plans.silver import SILVER_CUSTOMERS_SQL, SILVER_INVENTORY_SQL, amount_sql
 from shopflow.sources import files
 from shopflow.sources.landing import KEYS, LANDED_TABLES, read_table, source_columns
 
@@ -274,7 +274,7 @@ _CURRENT_PRICES_SQL = f"""
 SELECT price FROM products QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY _ingest_ts DESC) = 1
 """
 _REFUNDS_SQL = f"""
-SELECT {_amount_sql('refund_amount', 'Rs.')} AS v FROM (SELECT DISTINCT {", ".join(_SOURCE["order_returns"])}
+SELECT {amount_sql('refund_amount', 'Rs.')} AS v FROM (SELECT DISTINCT {", ".join(_SOURCE["order_returns"])}
   FROM order_returns) r
 """
 # Histogram of the three money measures (image sides need the JPEG reader).

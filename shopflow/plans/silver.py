@@ -114,13 +114,13 @@ def refresh_silver(spark: SparkSession, root: str, lake: str | None = None,
 
 # Reference SQL (DuckDB dialect, landed tables as views) stating what each
 # cleaner returns; the tests compare the Spark jobs with it.
-_WS_SQL = r"'^[\s\x{0b}\x{85}\x{1c}-\x{1f}\p{Z}]+|[\s\x{0b}\x{85}\x{1c}-\x{1f}\p{Z}]+$'"
+EDGE_SPACE_SQL = r"'^[\s\x{0b}\x{85}\x{1c}-\x{1f}\p{Z}]+|[\s\x{0b}\x{85}\x{1c}-\x{1f}\p{Z}]+$'"
 
 SILVER_CUSTOMERS_SQL = rf"""
 WITH first AS (
   SELECT * FROM customers
   QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY _ingest_ts) = 1
-), t AS (SELECT *, regexp_replace(signup_date, {_WS_SQL}, '', 'g') AS sd FROM first)
+), t AS (SELECT *, regexp_replace(signup_date, {EDGE_SPACE_SQL}, '', 'g') AS sd FROM first)
 SELECT customer_id,
   array_to_string(list_transform(regexp_extract_all(full_name, '(\p{{L}}+|\P{{L}}+)', 1),
     lambda x: CASE WHEN regexp_matches(x, '^\p{{L}}') THEN upper(x[1]) || lower(x[2:]) ELSE x END), '') AS full_name,
@@ -137,8 +137,8 @@ FROM t
 
 
 
-def _amount_sql(col: str, token: str) -> str:
-    num = f"TRY_CAST(regexp_replace(replace({col}, '{token}', ''), " + _WS_SQL + ", '', 'g') AS DOUBLE)"
+def amount_sql(col: str, token: str) -> str:
+    num = f"TRY_CAST(regexp_replace(replace({col}, '{token}', ''), " + EDGE_SPACE_SQL + ", '', 'g') AS DOUBLE)"
     return f"CASE WHEN isnan({num}) THEN NULL ELSE {num} END"
 
 
@@ -152,7 +152,7 @@ SELECT order_id, customer_id,
        WHEN status IN ('shipped','Shipped','dispatched','in_transit','SHIPPED','out_for_delivery') THEN 'SHIPPED'
        WHEN status IN ('cancelled','Canceled','CANCELLED','cancel','void','VOID') THEN 'CANCELLED'
        ELSE 'UNKNOWN' END AS status,
-  {_amount_sql('total_amount', ',')} AS total_amount,
+  {amount_sql('total_amount', ',')} AS total_amount,
   {iso_date_sql('ship_date')} AS ship_date,
   promo_id,
   ({iso_date_sql('ship_date')}) IS NULL AS has_missing_ship_date,
@@ -170,8 +170,8 @@ FROM order_items
 
 SILVER_PRODUCTS_SQL = f"""
 SELECT product_id,
-  regexp_replace(product_name, {_WS_SQL}, '', 'g') AS product_name,
-  regexp_replace(regexp_replace(description, '<[^>]+>', '', 'g'), {_WS_SQL}, '', 'g') AS description,
+  regexp_replace(product_name, {EDGE_SPACE_SQL}, '', 'g') AS product_name,
+  regexp_replace(regexp_replace(description, '<[^>]+>', '', 'g'), {EDGE_SPACE_SQL}, '', 'g') AS description,
   coalesce(TRY_CAST(trunc(CASE WHEN isnan(category_id) THEN NULL ELSE category_id END) AS BIGINT), -1) AS category_id,
   category_name, price, _source_system, _ingest_ts, _ingest_date, _batch_id
 FROM products
@@ -179,7 +179,7 @@ FROM products
 
 SILVER_INVENTORY_SQL = f"""
 SELECT inventory_id, product_id,
-  regexp_replace(warehouse_id, {_WS_SQL}, '', 'g') AS warehouse_id,
+  regexp_replace(warehouse_id, {EDGE_SPACE_SQL}, '', 'g') AS warehouse_id,
   greatest(coalesce(stock_qty, 0), 0) AS stock_qty, last_updated,
   coalesce(stock_qty, 0) < 0 AS is_writeoff,
   _source_system, _ingest_ts, _ingest_date, _batch_id
@@ -188,7 +188,7 @@ FROM inventory
 
 SILVER_RETURNS_SQL = f"""
 SELECT return_id, order_id, customer_id, return_date,
-  {_amount_sql('refund_amount', 'Rs.')} AS refund_amount,
+  {amount_sql('refund_amount', 'Rs.')} AS refund_amount,
   reason, order_id IS NULL AS has_missing_order_id,
   _source_system, _ingest_ts, _ingest_date, _batch_id, _file_name
 FROM order_returns
@@ -208,7 +208,7 @@ def event_timestamp_sql(t: str) -> str:
 
 
 SILVER_CLICKSTREAM_SQL = f"""
-WITH t AS (SELECT *, regexp_replace(CAST("timestamp" AS VARCHAR), {_WS_SQL}, '', 'g') AS ts_text FROM clickstream)
+WITH t AS (SELECT *, regexp_replace(CAST("timestamp" AS VARCHAR), {EDGE_SPACE_SQL}, '', 'g') AS ts_text FROM clickstream)
 SELECT event_id, customer_id, product_id,
   CASE WHEN event_type = 'veiw' THEN 'view' WHEN event_type = 'clck' THEN 'click' ELSE event_type END AS event_type,
   session_id,

@@ -22,22 +22,41 @@ def _lineage(df: DataFrame, with_file: bool = False) -> list:
     return [F.col(c) for c in cols if c in df.columns]
 
 
+def _customer_expressions() -> dict:
+    return {
+        "customer_id": F.col("customer_id"),
+        "full_name": C.title_case("full_name"),
+        "email_hashed": F.sha2(F.col("email"), 256),
+        "city": F.coalesce(F.col("city"), F.lit("Unknown")),
+        "signup_date": C.parse_mixed_date("signup_date"),
+        "segment": F.col("segment"),
+    }
+
+
 def customer_attributes(df: DataFrame) -> list:
     """Cleaned customer columns: title-case name, hashed email, filled city, parsed signup date."""
-    return [
-        F.col("customer_id"),
-        C.title_case("full_name").alias("full_name"),
-        F.sha2(F.col("email"), 256).alias("email_hashed"),
-        F.coalesce(F.col("city"), F.lit("Unknown")).alias("city"),
-        C.parse_mixed_date("signup_date").alias("signup_date"),
-        F.col("segment"),
-    ]
+    return [e.alias(name) for name, e in _customer_expressions().items()]
+
+
+# Source column behind each cleaned customer attribute.
+_CUSTOMER_SOURCE = {"full_name": "full_name", "email_hashed": "email", "city": "city",
+                    "signup_date": "signup_date", "segment": "segment"}
+
 
+def clean_customers(bronze: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per customer_id, from its earliest delivery, with cleaned attributes.
 
-def clean_customers(bronze: DataFrame) -> DataFrame:
-    """One row per customer_id, from its earliest delivery, with cleaned attributes."""
-    first = earliest_per_key(bronze, "customer_id")
-    return first.select(*customer_attributes(first), *_lineage(first))
+    ``columns`` limits the output to ``customer_id`` and those attributes, so
+    the scan reads only their source columns; the chosen delivery is the same,
+    since deliveries of a customer at one time are identical copies.
+    """
+    if columns is None:
+        first = earliest_per_key(bronze, "customer_id")
+        return first.select(*customer_attributes(first), *_lineage(first))
+    raw = [_CUSTOMER_SOURCE[c] for c in columns]
+    first = earliest_per_key(bronze.select("customer_id", "_ingest_ts", *raw), "customer_id")
+    exprs = _customer_expressions()
+    return first.select(exprs["customer_id"].alias("customer_id"), *[exprs[c].alias(c) for c in columns])
 
 
 def order_attributes(df: DataFrame) -> list:

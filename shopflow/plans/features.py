@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import features as feat
+from shopflow.operators import silver
 from shopflow.plans.gold import CURRENT_ORDERS_SQL, ShopTables
 from shopflow.plans.silver import SILVER_CLICKSTREAM_SQL, SILVER_CUSTOMERS_SQL
 from shopflow.sources import storage
-from shopflow.sources.landing import new_workspace
+from shopflow.sources.landing import new_workspace, read_table
 
 DEFAULT_FEATURE_DATE = dt.date(2024, 7, 1)
 # Feature dates of the standard backfill: each month start of 2024.
@@ -30,7 +31,8 @@ def features_at(spark: SparkSession, root: str, feature_date: dt.date = DEFAULT_
     """Features of every customer at ``feature_date``, computed from the landed tables (not stored)."""
     t = ShopTables(spark, root)
     orders, returns, clicks = feat.feature_inputs(t.orders, t.returns, t.clickstream)
-    return feat.customer_features(t.customers, orders, returns, clicks, feature_date)
+    customers = silver.clean_customers(read_table(spark, root, "customers"), ["segment", "signup_date"])
+    return feat.customer_features(customers, orders, returns, clicks, feature_date)
 
 
 def customer_features(spark: SparkSession, root: str, feature_date: dt.date = DEFAULT_FEATURE_DATE,
@@ -69,7 +71,7 @@ def feature_backfill(spark: SparkSession, root: str, lake: str | None = None,
             stage = os.path.join(lake, "feature_inputs", name)
             frame.write.mode("overwrite").parquet(stage)
             staged[name] = spark.read.parquet(stage)
-        customers = t.customers.select("customer_id", "segment", "signup_date")
+        customers = silver.clean_customers(read_table(spark, root, "customers"), ["segment", "signup_date"])
         cstage = os.path.join(lake, "feature_inputs", "customers")
         customers.write.mode("overwrite").parquet(cstage)
         customers = spark.read.parquet(cstage)
@@ -89,7 +91,8 @@ def forward_churn_label(spark: SparkSession, root: str, feature_date: dt.date =
                         horizon_days: int = 180) -> DataFrame:
     """Whether each customer places no order in the ``horizon_days`` days after ``feature_date``."""
     t = ShopTables(spark, root)
-    return feat.forward_churn_label(t.customers, t.orders, feature_date, horizon_days)
+    customers = silver.clean_customers(read_table(spark, root, "customers"), [])
+    return feat.forward_churn_label(customers, t.orders, feature_date, horizon_days)
 
 
 # Reference SQL (DuckDB dialect) for the features at one date.

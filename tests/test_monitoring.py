@@ -88,3 +88,11 @@ def test_metric_store_and_monitoring_run(spark, sf001, tmp_path):
     again = mon.drift_monitoring(spark, sf001, lake=lake, run_ts=run).first()
     # a same-day rerun replaces the day's rows instead of adding to them
     assert again["metrics_stored"] == first_count
+
+
+def test_asymptotic_p_values():
+    # 5% critical values of the chi-square (1-4 degrees of freedom) and Kolmogorov distributions
+    for x, dof in [(3.841, 1), (5.991, 2), (7.815, 3), (9.488, 4)]:
+        assert drift._chi2_sf(x, dof) == pytest.approx(0.05, abs=2e-4)
+    assert drift._kolmogorov_sf(1.358) == pytest.approx(0.05, abs=2e-4)
+    assert drift._chi2_sf(0.0, 2) == 1.0

@@ -60,10 +60,16 @@ def gate_figures(table: str, key: str, bronze_count: int, silver_count: int, pk_
 
 def check(table: str, bronze: DataFrame, silver: DataFrame, key: str, checked_at: dt.datetime,
           min_ratio: float = MIN_ROW_RATIO) -> dict:
-    """Count both sides (two small aggregate jobs) and return the gate report as a dict."""
-    bronze_count = bronze.select(F.lit(1)).count()
-    s = silver.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(key).isNull()).alias("nulls")).first()
-    return gate_figures(table, key, bronze_count, s["n"], s["nulls"], checked_at, min_ratio)
+    """Count both sides in one job and return the gate report as a dict.
+
+    Each side is a one-row aggregate that reads only what it needs (the
+    silver side only its key), and both rows come back together.
+    """
+    b = bronze.agg(F.count(F.lit(1)).alias("n"), F.lit(0).cast("long").alias("nulls")).withColumn("side", F.lit("b"))
+    s = silver.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(key).isNull()).alias("nulls")).withColumn(
+        "side", F.lit("s"))
+    got = {r["side"]: r for r in b.unionByName(s).collect()}
+    return gate_figures(table, key, got["b"]["n"], got["s"]["n"], got["s"]["nulls"], checked_at, min_ratio)
 
 
 def report_frame(spark: SparkSession, reports: list[dict]) -> DataFrame:

@@ -31,7 +31,7 @@ class Runs(NamedTuple):
     content: np.ndarray  # hash of all symbols that the windows cover, and of the anchor's place
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=3)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of BASE and of its inverse modulo 2 ** 64."""
     inverse = np.uint64(pow(int(BASE), -1, 1 << 64))

@@ -75,6 +75,15 @@ def table_of_runs(rows: DataFrame, symbols: Symbols, window: int, core: int) ->
     return rows.select("key", "doc_id", "text").mapInArrow(find, schema)
 
 
+def partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def by_key(rows: DataFrame) -> DataFrame:
+    """The texts dealt by key. Both joins with texts use this same exchange, which Spark runs once."""
+    return rows.select("key", "doc_id", "text").repartition(partitions(rows), "key")
+
+
 def store(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a table that later steps read several times to the cluster's shared folder."""
     path = new_workspace(frame.sparkSession, purpose)

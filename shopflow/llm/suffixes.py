@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.anchors import mix, prefix_hashes, span_hash
 from shopflow.llm.expressions import let, read_documents
-from shopflow.llm.repeats import BYTE_SYMBOLS, byte_symbols, cut_bytes, keyed, store, table_of_runs
+from shopflow.llm.repeats import BYTE_SYMBOLS, by_key, byte_symbols, cut_bytes, keyed, partitions, store, table_of_runs
 
 WINDOW = 200
 CORE = 32
@@ -149,22 +149,13 @@ def repeated_spans(rows: DataFrame, crowd: int = CROWD) -> DataFrame:
     mixed = kinds.groupBy("core").agg(F.count(F.lit(1)).alias("contents"), F.min("copies").alias("fewest")).filter("contents > 1 and fewest = 1")
     edges = store(kinds.join(mixed, "core").select("core", "key", "start", "count", (F.col("contents") > crowd).alias("crowded")), "repeat-edges")
     stretches = _stretches(rows, edges)
-    sorted_ = stretches.filter("not crowded").repartition(_partitions(rows), "core").sortWithinPartitions("core")
+    sorted_ = stretches.filter("not crowded").repartition(partitions(rows), "core").sortWithinPartitions("core")
     spans = whole.union(sorted_.mapInArrow(_sort_stretches, "key long, start int, end int"))
     if not edges.filter("crowded").isEmpty():
         spans = spans.union(_crowded_spans(stretches.filter("crowded")))
     return spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _by_key(rows: DataFrame) -> DataFrame:
-    """The texts dealt by key. Both joins with texts use this same exchange, which Spark runs once."""
-    return rows.select("key", "doc_id", "text").repartition(_partitions(rows), "key")
-
-
 def _stretches(rows: DataFrame, edges: DataFrame) -> DataFrame:
     """The bytes that the windows of each edge cover."""
     wanted = edges.groupBy("key").agg(F.collect_list(F.struct("core", "start", "count", "crowded")).alias("edges"))
@@ -172,7 +163,7 @@ def _stretches(rows: DataFrame, edges: DataFrame) -> DataFrame:
         e["core"].alias("core"), e["crowded"].alias("crowded"), e["start"].alias("start"),
         F.substring(x["bytes"], e["start"] + 1, e["count"] + (WINDOW - 1)).alias("stretch"),
     )))
-    return _by_key(rows).join(wanted.hint("shuffle_hash"), "key").select("key", "doc_id", F.explode(cut).alias("e")).select("key", "doc_id", "e.*")
+    return by_key(rows).join(wanted.hint("shuffle_hash"), "key").select("key", "doc_id", F.explode(cut).alias("e")).select("key", "doc_id", "e.*")
 
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -182,7 +173,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     empty. Rows with equal id and text are repeats of each other.
     """
     rows = keyed(docs, id_col, text_col)
-    return _by_key(rows).join(repeated_spans(rows).hint("shuffle_hash"), "key", "left").select("doc_id", "key", cut_bytes("text", "spans").alias("cut"))
+    return by_key(rows).join(repeated_spans(rows).hint("shuffle_hash"), "key", "left").select("doc_id", "key", cut_bytes("text", "spans").alias("cut"))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -106,21 +106,17 @@ def update_ledger(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     scanned.select("content", F.col("todo").alias("rules"), F.sort_array(F.concat(*found)).alias("findings")).write.mode("append").parquet(ledger)
 
 
-def findings_by_document(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES,
-                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every document's id and findings by start; an empty array if there are none."""
-    spark = versions.sparkSession
+def with_findings(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
+    """The given rows with their ``findings`` by start; an empty array if there are none."""
     current = {r.kind: r.key for r in rules}
     valid = reduce(lambda a, b: a | b, [F.array_contains("rules", k) & (F.col("f.kind") == kind) for kind, k in current.items()])
     found = (
-        read_ledger(spark, ledger).filter(F.size("findings") > 0)
-        .select("content", "rules", F.explode("findings").alias("f")).filter(valid)
-        .groupBy("content").agg(F.sort_array(F.collect_set("f")).alias("findings"))
-    )
-    docs = plain(versions, id=id_col, text=text_col).select("id", content_address(F.col("text")).alias("content"))
-    return docs.join(found, "content", "left").select(
-        F.col("id").alias(id_col), F.coalesce("findings", F.expr(f"cast(array() as {FINDINGS})")).alias("findings")
+        read_ledger(versions.sparkSession, ledger).filter(F.size("findings") > 0)
+        .select(F.col("content").alias("__content"), "rules", F.explode("findings").alias("f")).filter(valid)
+        .groupBy("__content").agg(F.sort_array(F.collect_set("f")).alias("findings"))
     )
+    rows = versions.drop("findings").withColumn("__content", content_address(F.col(f"`{text_col}`")))
+    return rows.join(found, "__content", "left").drop("__content").withColumn("findings", F.coalesce("findings", F.expr(f"cast(array() as {FINDINGS})")))
 
 
 def redact(text: Column, findings: Column, mark: str = "[secret]") -> Column:
@@ -140,6 +136,13 @@ def redact(text: Column, findings: Column, mark: str = "[secret]") -> Column:
     ))
 
 
+def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents with every secret in their texts replaced; null texts stay null."""
+    ledger = new_workspace(docs.sparkSession, "secret-ledger")
+    update_ledger(docs, ledger, text_col=text_col)
+    return with_findings(docs, ledger, text_col=text_col).withColumn(text_col, redact(F.col(f"`{text_col}`"), F.col("findings"))).drop("findings")
+
+
 def _listing(findings: Column) -> Column:
     return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"].cast("string"), f["end"].cast("string"))), ",")
 
@@ -154,7 +157,7 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return findings_by_document(docs, ledger).select(
+    return with_findings(docs.select("doc_id", "text"), ledger).select(
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(_listing(base), 256).alias("base_sha256"), _listing(F.col("findings")).alias("spans"),
     )

@@ -176,6 +176,17 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return by_key(rows).join(repeated_spans(rows).hint("shuffle_hash"), "key", "left").select("doc_id", "key", cut_bytes("text", "spans").alias("cut"))
 
 
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents with repeated passages cut out of their texts; other columns stay.
+
+    A character that a cut splits becomes U+FFFD. Where rows agree in id and text, one of them
+    gives the other columns of all.
+    """
+    others = docs.withColumn("__key", F.xxhash64(F.col(f"`{id_col}`"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")))).drop(text_col).dropDuplicates(["__key"])
+    cut = cut_repeats(docs, id_col, text_col).select(F.col("key").alias("__key"), F.make_valid_utf8(F.col("cut.kept").cast("string")).alias(text_col))
+    return cut.join(others.hint("shuffle_hash"), "__key").select(*docs.columns)
+
+
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document, as counts and a digest."""
     return cut_repeats(read_documents(spark, root)).select(

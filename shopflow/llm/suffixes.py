@@ -26,8 +26,8 @@ from shopflow.llm.repeats import BYTE_SYMBOLS, by_key, byte_symbols, cut_bytes,
 WINDOW = 200
 CORE = 32
 WORD = 8  # bytes that make one symbol of the sorted string
-SORTED_BYTES = 1 << 20  # stretches sorted together; three ranks must fit in 63 bits
-CROWD = 4000  # stretches of one anchor that are sorted in one task
+SORTED_BYTES = 1 << 17  # stretches sorted together, so that the arrays stay in the processor's cache
+CROWD = 4000  # stretches of one anchor that are sorted together; three ranks must fit in 63 bits
 
 
 def suffix_ranks(symbols: np.ndarray) -> np.ndarray:

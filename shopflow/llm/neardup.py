@@ -29,10 +29,10 @@ SHINGLE = 5
 SIMILARITY = 80  # percent
 BAND_ROWS = 4
 BANDS = 28  # a pair at 80% shares a band with probability 1 - 4e-7
-MINIMA = 256
+MINIMA = 1024
 BITS = 2  # low bits kept of each minimum
 LOWEST = 0x5555555555555555  # the lower of each two bits
-DOUBT = 0.15  # five standard deviations of the estimated similarity
+DOUBT = 0.075  # five standard deviations of the estimated similarity
 BLOCK = 2000  # members of a band that are compared with each other in one piece
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 FACTORS = (mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) >> HALF).astype(np.uint32) | np.uint32(1)
@@ -62,11 +62,11 @@ def shingle_sets(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]
 def signatures(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """MINIMA 32-bit minima for each non-empty set."""
     first = (np.cumsum(counts) - counts)[counts > 0]
-    out = np.empty((len(first), MINIMA), np.uint64)
+    out = np.empty((MINIMA, len(first)), np.uint32)
     hashes = (hashes >> HALF).astype(np.uint32)
     for i, factor in enumerate(FACTORS if len(first) else ()):
-        out[:, i] = np.minimum.reduceat(hashes * factor, first)
-    return out
+        out[i] = np.minimum.reduceat(hashes * factor, first)
+    return out.T.astype(np.uint64)
 
 
 def _sketch(size: int):

@@ -27,7 +27,7 @@ from shopflow.llm.expressions import plain, read_documents
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NEVER = np.int64(1) << 62  # stands for "this pair has no rank"
 PLACE_BITS = 32
-CELLS = 1 << 18  # tree leaves handled at once
+CELLS = 1 << 16  # tree leaves handled at once
 REMEMBERED = 300_000  # encoded matches that a task keeps for later texts
 
 
@@ -121,12 +121,13 @@ class ByteBpe:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         matches = [self.find(text) for text in texts]
-        new = {p for found in matches for p in found if p not in self.known}
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = {p for found in matches for p in found}
-        self.known.update(self.encode_pieces(new))
-        return [b"".join(map(self.known.__getitem__, found)) for found in matches]
+        table = {piece: self.known.get(piece) for piece in set().union(*matches)}
+        new = self.encode_pieces([piece for piece, ids in table.items() if ids is None])
+        table.update(new)
+        # Frequent matches come early, so those that find no more room are rare.
+        if len(self.known) < REMEMBERED:
+            self.known.update(new)
+        return [b"".join(map(table.__getitem__, found)) for found in matches]
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -138,7 +139,7 @@ def _codec(lines: bytes) -> ByteBpe:
     return ByteBpe(parse_ranks(lines))
 
 
-def _text_slices(texts: pa.Array, size: int = 1 << 22) -> Iterable[list[str]]:
+def _text_slices(texts: pa.Array, size: int = 1 << 23) -> Iterable[list[str]]:
     """The batch's texts in runs of about ``size`` characters, so that a batch of long texts needs little memory."""
     part, held = [], 0
     for text in texts:

@@ -116,20 +116,24 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[bytes, bytes] = {b"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({w for found in split for w in found if w not in self.known})
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {"": b""}
-            new = list({w for found in split for w in found if w})
+        # The tokenizer ignores case; lowering ASCII letters first leaves fewer distinct words.
+        split = [text.encode().lower().replace(b"\n", b" ").split(b" ") for text in texts]
+        table = {word: self.known.get(word) for word in set().union(*split)}
+        new = [word for word, ids in table.items() if ids is None]
         for i in range(0, len(new), 20_000):
             part = new[i:i + 20_000]
-            for word, coded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(coded.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, found)) for found in split]
+            coded = self.tokenizer.encode([word.decode() for word in part], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(coded.ids, "<u4").tobytes()
+            ends = (4 * np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(part)), "right")).tolist()
+            table.update(zip(part, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+        # Frequent words come early, so those that find no more room are rare.
+        if len(self.known) < REMEMBERED:
+            self.known.update((word, table[word]) for word in new)
+        return [b"".join(map(table.__getitem__, found)) for found in split]
 
 
 @lru_cache(maxsize=2)
@@ -158,8 +162,8 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition.value)
         for whole in batches:
-            for i in range(0, len(whole), 500):
-                batch = whole.slice(i, 500)
+            for i in range(0, len(whole), 2000):
+                batch = whole.slice(i, 2000)
                 source, start, length, crc, total, ids = [], [], [], [], [], []
                 for row, coded in enumerate(tokenizer.encode([t or "" for t in batch["text"].to_pylist()])):
                     coded += end

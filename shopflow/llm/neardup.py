@@ -79,7 +79,7 @@ def _sketch(size: int):
                 bands = np.zeros((len(minima), BANDS), np.uint64)
                 for i in range(BAND_ROWS):
                     bands = mix(bands * MULTIPLIER + minima[:, i:BANDS * BAND_ROWS:BAND_ROWS] + np.arange(BANDS, dtype=np.uint64))
-                low = (minima & np.uint64((1 << BITS) - 1)).reshape(len(minima), -1, 64 // BITS)
+                low = (minima & np.uint64((1 << BITS) - 1)).reshape(len(minima), MINIMA * BITS // 64, 64 // BITS)
                 packed = np.bitwise_or.reduce(low << np.arange(0, 64, BITS, dtype=np.uint64), axis=2)
                 whole = np.zeros(len(part), np.uint64)
                 if len(minima):

@@ -54,7 +54,8 @@ def text_parts(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[tuple[int,
         if held >= size:
             yield first, part
             first, part, held = row + 1, [], 0
-    yield first, part
+    if part:
+        yield first, part
 
 
 def table_of_runs(rows: DataFrame, symbols: Symbols, window: int, core: int) -> DataFrame:

@@ -115,9 +115,12 @@ def fix_values(col: Column | str, fixes: dict[str, str]) -> Column:
 
 
 def parse_amount(col: Column | str, token: str) -> Column:
-    """Remove every literal ``token``, trim and read as a number; null when unreadable."""
+    """Remove every literal ``token``, trim and read as a decimal number; null when unreadable.
+
+    A cast alone would also read ``12d``, ``0x1p3`` and ``Infinity``.
+    """
     cleaned = strip_ws(F.replace(_c(col), F.lit(token), F.lit("")))
-    return nan_to_null(cleaned.try_cast("double"))
+    return F.when(cleaned.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), cleaned.try_cast("double"))
 
 
 def fill_double(col: Column | str, default: float) -> Column:

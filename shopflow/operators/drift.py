@@ -200,7 +200,7 @@ def _p_value(test: pd.Series, statistic: pd.Series, dof: pd.Series) -> pd.Series
         elif t == "ks":
             out.append(_kolmogorov_sf(float(s) * math.sqrt(float(d))))
         elif t == "chi_square":
-            v = _chi2_sf(float(s), int(d))
+            v = _chi2_sf(float(s), int(d)) if d else 1.0  # a constant feature cannot differ
             out.append(None if math.isnan(v) else v)
         else:
             out.append(math.erfc(abs(float(s)) / math.sqrt(2.0)))
@@ -232,7 +232,7 @@ def drift_tests(long: DataFrame, ecdf: DataFrame | None = None) -> DataFrame:
     )
     chi = per_feature.filter(F.col("k") <= FEW_VALUES).select(
         "feature", F.lit("chi_square").alias("test"),
-        F.when(F.col("k") >= 2, F.col("chi")).alias("statistic"), (F.col("k") - 1).cast("double").alias("dof"),
+        F.when(F.col("k") >= 2, F.col("chi")).otherwise(0.0).alias("statistic"), (F.col("k") - 1).cast("double").alias("dof"),
     )
     p1 = F.col("x_ref") / F.col("n_ref")
     p2 = F.col("x_cur") / F.col("n_cur")

@@ -247,6 +247,8 @@ def repeat_correlation(orders: DataFrame) -> DataFrame:
         F.count("total_amount").alias("n"),
         F.sum("total_amount").alias("sx"),
         F.sum(F.col("total_amount") * F.col("total_amount")).alias("sxx"),
+        F.min("total_amount").alias("least"),
+        F.max("total_amount").alias("most"),
     )
     y = (F.col("n_orders") > 1).cast("double")
     s = per_customer.agg(
@@ -255,12 +257,15 @@ def repeat_correlation(orders: DataFrame) -> DataFrame:
         F.sum("sxx").alias("sxx"),
         F.sum(y * F.col("n")).alias("sy"),
         F.sum(y * F.col("sx")).alias("sxy"),
+        F.min("least").alias("least"),
+        F.max("most").alias("most"),
     )
     n = F.col("n")
     cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     vy = F.col("sy") - F.col("sy") * F.col("sy") / n
-    ok = (n >= 2) & (vx > 0) & (vy > 0)
+    # Rounding can leave equal amounts a tiny variance, so their range decides.
+    ok = (n >= 2) & (F.col("least") < F.col("most")) & (vx > 0) & (vy > 0)
     return s.select(
         F.coalesce(n, F.lit(0)).cast("long").alias("orders"),
         F.when(ok, cov / F.sqrt(vx * vy)).alias("correlation"),

@@ -20,17 +20,21 @@ DASHBOARD_VIEWS = {
 }
 
 
+def _has_snapshot(spark: SparkSession, path: str, run_date: dt.date | None) -> bool:
+    return storage.table_exists(spark, storage.snapshot_path(path, run_date) if run_date else path)
+
+
 def register_tables(spark: SparkSession, lake: str, run_date: dt.date | None = None) -> list[str]:
     """Register the latest (or the given day's) silver and KPI snapshots as temporary views."""
     names = []
     for table, *_ in silver.SILVER_TABLES:
         path = silver_jobs.silver_path(lake, table)
-        if storage.table_exists(spark, path):
+        if _has_snapshot(spark, path, run_date):
             storage.read_snapshot(spark, path, run_date).createOrReplaceTempView(table)
             names.append(table)
     for kpi, table in gold.GOLD_TABLES.items():
         path = gold.gold_path(lake, kpi)
-        if storage.table_exists(spark, path):
+        if _has_snapshot(spark, path, run_date):
             storage.read_snapshot(spark, path, run_date).createOrReplaceTempView(table)
             names.append(table)
     return names

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import quality, silver
@@ -28,9 +29,11 @@ def reports_path(lake: str) -> str:
 
 
 def store_reports(spark: SparkSession, lake: str, reports: list[dict], run_date: dt.date) -> DataFrame:
-    frame = quality.report_frame(spark, reports)
-    storage.write_snapshot(frame, reports_path(lake), run_date, "report_date")
-    return frame
+    """Store each table's report of the day beside those of the other tables and return all given."""
+    for report in reports:
+        path = os.path.join(reports_path(lake), report["table"])
+        storage.write_snapshot(quality.report_frame(spark, [report]), path, run_date, "report_date")
+    return quality.report_frame(spark, reports)
 
 
 def publish_silver(spark: SparkSession, bronze: DataFrame, table: str, lake: str,
@@ -92,12 +95,19 @@ def build_silver_clickstream(spark: SparkSession, root: str, lake: str | None =
     return _clean_job(spark, root, "clickstream_events", lake, run_ts)
 
 
-def customers_quality_gate(spark: SparkSession, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
-    """The gate report of silver customers against all landed customer rows."""
+def customers_quality_gate(spark: SparkSession, root: str, run_ts: dt.datetime | None = None,
+                           lake: str | None = None) -> DataFrame:
+    """Store and return the gate report of silver customers against all landed customer rows.
+
+    Raises QualityGateError after storing the report if the gate fails.
+    """
     run_ts = run_ts or dt.datetime.now()
     bronze = read_table(spark, root, "customers")
     report = quality.check("customers", bronze, silver.clean_customers(bronze), "customer_id", run_ts)
-    return quality.report_frame(spark, [report])
+    stored = store_reports(spark, lake or new_workspace(spark, "silver"), [report], run_ts.date())
+    if not report["passed"]:
+        raise quality.QualityGateError(report)
+    return stored
 
 
 def refresh_silver(spark: SparkSession, root: str, lake: str | None = None,
@@ -106,8 +116,12 @@ def refresh_silver(spark: SparkSession, root: str, lake: str | None = None,
     lake = lake or new_workspace(spark, "silver")
     run_ts = run_ts or dt.datetime.now()
     reports = []
-    for table, _, source, _ in silver.SILVER_TABLES:
-        report, _ = publish_silver(spark, read_table(spark, root, source), table, lake, run_ts)
+    for table, _, source, key in silver.SILVER_TABLES:
+        try:
+            report, _ = publish_silver(spark, read_table(spark, root, source), table, lake, run_ts)
+        except (AnalysisException, SparkRuntimeException) as error:  # a missing or unreadable source
+            report = quality.gate_figures(table, key, 0, 0, 0, run_ts)
+            report["issues"] = [f"CRITICAL: {str(error).splitlines()[0]}"]
         reports.append(report)
     return store_reports(spark, lake, reports, run_ts.date())
 

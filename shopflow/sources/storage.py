@@ -29,9 +29,14 @@ def append_batch(df: DataFrame, path: str) -> None:
     _overwrite_partitions(df, path, "_batch_id")
 
 
+def snapshot_path(path: str, snapshot_date: dt.date, date_col: str = "snapshot_date") -> str:
+    """The partition folder of one day."""
+    return f"{path}/{date_col}={snapshot_date:%Y-%m-%d}"
+
+
 def write_snapshot(df: DataFrame, path: str, snapshot_date: dt.date, date_col: str = "snapshot_date") -> None:
-    """Write ``df`` as the snapshot of ``snapshot_date``; a same-day rerun replaces it."""
-    _overwrite_partitions(df.withColumn(date_col, F.lit(snapshot_date)), path, date_col)
+    """Write ``df`` as the snapshot of ``snapshot_date``; a same-day rerun replaces it, with no rows too."""
+    df.drop(date_col).write.mode("overwrite").parquet(snapshot_path(path, snapshot_date, date_col))
 
 
 def write_partitioned(df: DataFrame, path: str, date_col: str) -> None:
@@ -67,6 +72,8 @@ def read_snapshot(
     df = spark.read.parquet(path)
     if snapshot_date is None:
         snapshot_date = df.agg(F.max(date_col)).first()[0]
+    if snapshot_date is None:  # no snapshot has rows
+        return df.drop(date_col)
     return df.filter(F.col(date_col) == F.lit(snapshot_date)).drop(date_col)
 
 

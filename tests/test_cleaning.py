@@ -59,3 +59,11 @@ def test_quality_gate_cases(bronze, silver, nulls, passed, ratio):
         assert r["issues"][0] == "CRITICAL: customer_id has 1 nulls"
     if bronze == 35_000:
         assert r["issues"] == ["CRITICAL: row count 5000 is only 14.3% of bronze 35000"]
+
+
+def test_amounts_that_are_not_decimals_are_null(spark):
+    from shopflow.functions.cleaning import parse_amount
+
+    # Made-up amounts: two numbers, then texts that a plain cast would also read.
+    rows = spark.createDataFrame([("1,234.50",), (" -.5 ",), ("12d",), ("0x1p3",), ("Infinity",), ("NaN",), ("",)], "v string")
+    assert [r[0] for r in rows.select(parse_amount("v", ",")).collect()] == [1234.5, -0.5] + [None] * 5

@@ -70,3 +70,10 @@ def test_box_stats_empty(spark):
 def test_image_summary_counts(spark, sf001):
     s = prof.image_summary(spark, sf001).first()
     assert s["valid_count"] + s["corrupt_count"] == 10
+
+
+def test_equal_amounts_have_no_correlation(spark):
+    from shopflow.operators.profiling import repeat_correlation
+
+    orders = spark.createDataFrame([("a", 33.33), ("a", 33.33), ("b", 33.33)], "customer_id string, total_amount double")
+    assert repeat_correlation(orders).first().correlation is None

@@ -24,3 +24,16 @@ def test_cleaner_matches_sql(spark, request, which, clean, table, sql):
     root = request.getfixturevalue(which)
     out = clean(read_table(spark, root, table))
     assert assert_same_rows(out, duck(root), sql) > 0
+
+
+def test_refresh_reports_missing_sources_and_keeps_all_reports(spark, tmp_path, sf001):
+    from shopflow.plans import silver
+    from shopflow.sources import storage
+    from shopflow.sources.landing import read_table
+
+    root, lake = str(tmp_path / "landing"), str(tmp_path / "lake")
+    read_table(spark, sf001, "inventory").write.parquet(f"{root}/inventory.parquet")
+    reports = {r.table: r for r in silver.refresh_silver(spark, root, lake).collect()}
+    assert len(reports) == 7 and [t for t, r in reports.items() if r.passed] == ["inventory"]
+    assert "PATH_NOT_FOUND" in reports["orders"].issues[0]
+    assert all(storage.read_snapshot(spark, f"{silver.reports_path(lake)}/{table}", date_col="report_date").count() == 1 for table in reports)

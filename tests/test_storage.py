@@ -30,3 +30,13 @@ def test_batches_and_snapshots_are_idempotent(spark, tmp_path):
     assert storage.read_snapshot(spark, snap, dt.date(2025, 1, 6)).count() == 3
     assert storage.read_snapshot(spark, snap).count() == 1
     assert storage.read_batches(spark, str(tmp_path / "missing"), missing_ok=True) is None
+
+
+def test_empty_snapshots_replace_and_read_back(spark, tmp_path):
+    rows = spark.range(3)
+    snap, day = str(tmp_path / "snap"), dt.date(2025, 1, 6)
+    storage.write_snapshot(rows.filter("false"), snap, day)
+    assert storage.read_snapshot(spark, snap).count() == 0
+    storage.write_snapshot(rows, snap, day)
+    storage.write_snapshot(rows.filter("false"), snap, day)
+    assert storage.read_snapshot(spark, snap, day).count() == 0

@@ -236,7 +236,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILAR
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("band")
     apart = store(placed.join(split, "band"), "split-bands")
     rest = store(_pairs_apart(apart.join(leaders.select("doc_id", "n_shingles", "bits"), "doc_id"), percent), "pairs-apart")
-    links = stars.union(_linked(rest, docs, leaders, size, percent))
+    links = stars.union(store(_linked(rest, docs, leaders, size, percent), "links-across"))
     found = components(links)
     return (
         sketched.join(classes, ["whole", "n_shingles"], "left")

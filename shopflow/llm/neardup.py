@@ -178,16 +178,20 @@ def _confirm(size: int, percent: int):
     return alike
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, sketched: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose full sets are alike."""
+def _likely(pairs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose sizes and signatures allow a link."""
     known = sketched.select("doc_id", "n_shingles", "bits")
-    likely = (
+    return (
         pairs.join(known.toDF("a", "n_a", "bits_a"), "a").join(known.toDF("b", "n_b", "bits_b"), "b")
         .filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
         .filter(estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= percent / 100 - DOUBT).select("a", "b")
     )
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose full sets are alike."""
     texts = docs.repartition(partitions(docs), "doc_id")
-    first = likely.join(texts.toDF("a", "text_a"), "a")
+    first = pairs.join(texts.toDF("a", "text_a"), "a")
     return first.join(texts.toDF("b", "text_b"), "b").filter(_confirm(size, percent)("text_a", "text_b")).select("a", "b")
 
 
@@ -227,8 +231,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILAR
     banded = leaders.select("doc_id", F.explode("bands").alias("band"))
     pivots = banded.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("most")).filter("pivot < most").select("band", "pivot")
     shared = store(banded.join(pivots, "band"), "shared-bands")
-    stars = _linked(shared.filter("pivot < doc_id").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct(), docs, leaders, size, percent)
-    stars = store(stars, "links-to-pivots")
+    to_pivots = shared.filter("pivot < doc_id").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
+    stars = store(_linked(_likely(to_pivots, leaders, percent), docs, size, percent), "links-to-pivots")
     near = components(stars)
     # Bands whose members are not all connected yet: compare those of different components.
     placed = shared.join(near.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
@@ -236,7 +240,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILAR
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("band")
     apart = store(placed.join(split, "band"), "split-bands")
     rest = store(_pairs_apart(apart.join(leaders.select("doc_id", "n_shingles", "bits"), "doc_id"), percent), "pairs-apart")
-    links = stars.union(store(_linked(rest, docs, leaders, size, percent), "links-across"))
+    links = stars.union(store(_linked(rest, docs, size, percent), "links-across"))
     found = components(links)
     return (
         sketched.join(classes, ["whole", "n_shingles"], "left")

@@ -117,18 +117,24 @@ def estimated_similarity(a: Column, b: Column) -> Column:
 
 
 def _compare_members(percent: int):
-    """Pairs (a, b) of one piece's members from different components whose sizes and signatures allow a link."""
+    """Pairs (a, b) of one piece's members from different components whose sizes and signatures allow a link.
+
+    A pair that shares several bands is given by the first of them only.
+    """
 
     def settle(rows: list[tuple]) -> pa.RecordBatch:
-        _, crossed, block, ids, component, n, bits = zip(*rows)
+        _, band, crossed, block, ids, component, n, bits, bands = zip(*rows)
         ids, component, block, n, bits = np.array(ids), np.array(component), np.array(block), np.array(n), np.array(bits, np.int64).view(np.uint64)
+        bands = np.array(bands)
         found_a, found_b = [ids[:0]], [ids[:0]]
         for i in range(len(ids)):
             sized = 100 * np.minimum(n[i + 1:], n[i]) >= percent * np.maximum(n[i + 1:], n[i])
             other = np.flatnonzero(sized & (component[i + 1:] != component[i]) & ((block[i + 1:] != block[i]) == crossed[0])) + i + 1
             differ = bits[other] ^ bits[i]
             unequal = np.bitwise_count((differ | (differ >> np.uint64(1))) & np.uint64(LOWEST)).sum(1, dtype=np.int64)
-            near = ids[other[similarity(unequal) >= percent / 100 - DOUBT]]
+            near = other[similarity(unequal) >= percent / 100 - DOUBT]
+            first = (bands[near] == bands[i]).argmax(1)
+            near = ids[near[bands[i][first] == band[0]]]
             found_a.append(np.minimum(near, ids[i]))
             found_b.append(np.maximum(near, ids[i]))
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(found_a)), pa.array(np.concatenate(found_b))], names=["a", "b"])
@@ -136,7 +142,7 @@ def _compare_members(percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
         for batch in batches:
-            for row in zip(*[batch[name].to_pylist() for name in ("piece", "crossed", "block", "doc_id", "component", "n_shingles", "bits")]):
+            for row in zip(*[batch[name].to_pylist() for name in ("piece", "band", "crossed", "block", "doc_id", "component", "n_shingles", "bits", "bands")]):
                 if held and row[0] != held[-1][0]:
                     yield settle(held)
                     held = []
@@ -148,7 +154,7 @@ def _compare_members(percent: int):
 
 
 def _pairs_apart(members: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs within each band of ``members`` (band, doc_id, component, n_shingles, bits) that span two components.
+    """Likely pairs within each band of ``members`` (band, doc_id, component, n_shingles, bits, bands) that span two components.
 
     A band is compared in pieces of two blocks, so that no task holds a whole crowded band.
     """
@@ -156,7 +162,7 @@ def _pairs_apart(members: DataFrame, percent: int) -> DataFrame:
     placed = members.join(sizes, "band").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     pieces = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
         F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("piece"),
-        (F.col("block") != F.col("other")).alias("crossed"), "block", "doc_id", "component", "n_shingles", "bits",
+        "band", (F.col("block") != F.col("other")).alias("crossed"), "block", "doc_id", "component", "n_shingles", "bits", "bands",
     )
     return pieces.repartition(partitions(members), "piece").sortWithinPartitions("piece").mapInArrow(
         _compare_members(percent), "a long, b long").distinct()
@@ -239,7 +245,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILAR
         "band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("band")
     apart = store(placed.join(split, "band"), "split-bands")
-    rest = store(_pairs_apart(apart.join(leaders.select("doc_id", "n_shingles", "bits"), "doc_id"), percent), "pairs-apart")
+    rest = store(_pairs_apart(apart.join(leaders.select("doc_id", "n_shingles", "bits", "bands"), "doc_id"), percent), "pairs-apart")
     links = stars.union(store(_linked(rest, docs, size, percent), "links-across"))
     found = components(links)
     return (

@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept and returns them
-with the same columns; the last returns where every piece of text lies in the
-training sequences.
+with the same columns; the last returns the token ids of every piece of text
+and where they lie in the training sequences.
 """
 
 from __future__ import annotations

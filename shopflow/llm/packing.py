@@ -11,22 +11,22 @@ that depends on the sequence length and not on the number of documents.
 from __future__ import annotations
 
 import os
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.expressions import plain, read_documents
+from shopflow.llm.repeats import store
 
 SEQUENCE = 4096
 END_OF_TEXT = 2
 GROUP_PIECES = 40_000  # pieces packed together in one task
+GROUP_TOKENS = 1 << 24  # tokens packed together in one task, which holds their ids
 REMEMBERED = 400_000  # tokenized words that a task keeps for later texts
 
 
@@ -97,15 +97,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
     Pieces are dealt at random into groups that fit a task, and each group is packed by
     itself; at most a few bins of a group stay partly filled. ``pieces`` is read twice.
     """
-    groups = max(-(-pieces.count() // GROUP_PIECES), 1)
+    n, tokens = pieces.agg(F.count(F.lit(1)), F.sum("length")).first()
+    groups = max(-(-n // GROUP_PIECES), -(-(tokens or 0) // GROUP_TOKENS), 1)
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
 
-    def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         bins, offset = place_pieces(rows["length"].to_numpy(), capacity)
-        return rows.drop(columns="packing_group").assign(sequence_id=(int(key[0]) << 32) + bins, offset=offset)
+        placed = rows.drop_columns("packing_group")
+        return placed.append_column("sequence_id", pa.array((key[0].as_py() << 32) + bins)).append_column("offset", pa.array(offset))
 
     group = F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).alias("packing_group")
-    return pieces.select("*", group).groupBy("packing_group").applyInPandas(pack, schema)
+    return pieces.select("*", group).groupBy("packing_group").applyInArrow(pack, schema)
 
 
 class WordTokenizer:
@@ -143,20 +145,20 @@ def _tokenizer(definition: str) -> WordTokenizer:
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE, end_id: int = END_OF_TEXT,
-                  with_ids: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token pieces of every document: full sequences and a rest.
 
-    Columns: doc_id, start, length, ids_crc32, doc_tokens, and ``ids`` (32-bit little-endian)
-    if asked for. Each document ends in ``end_id``; a null or empty text has that token alone.
+    Columns: doc_id, start, length, doc_tokens and ``ids`` (32-bit little-endian). Each
+    document ends in ``end_id``; a null or empty text has that token alone.
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
     rows = plain(docs, doc_id=id_col, text=text_col)
     schema = rows.select("doc_id").schema
-    for name in ("start", "length", "ids_crc32", "doc_tokens"):
+    for name in ("start", "length", "doc_tokens"):
         schema = schema.add(name, "long")
-    schema = schema.add("ids", "binary") if with_ids else schema
+    schema = schema.add("ids", "binary")
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +166,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE
         for whole in batches:
             for i in range(0, len(whole), 2000):
                 batch = whole.slice(i, 2000)
-                source, start, length, crc, total, ids = [], [], [], [], [], []
+                source, start, length, total, ids = [], [], [], [], []
                 for row, coded in enumerate(tokenizer.encode([t or "" for t in batch["text"].to_pylist()])):
                     coded += end
                     for at in range(0, len(coded), 4 * capacity):
@@ -172,21 +174,20 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE
                         source.append(row)
                         start.append(at // 4)
                         length.append(len(piece) // 4)
-                        crc.append(zlib.crc32(piece))
                         total.append(len(coded) // 4)
-                        if with_ids:
-                            ids.append(piece)
-                columns = [batch["doc_id"].take(pa.array(source, pa.int64())), *(pa.array(c, pa.int64()) for c in (start, length, crc, total))]
-                yield pa.RecordBatch.from_arrays(columns + [pa.array(ids, pa.binary())] * with_ids, names=schema.names)
+                        ids.append(piece)
+                columns = [batch["doc_id"].take(pa.array(source, pa.int64())), *(pa.array(c, pa.int64()) for c in (start, length, total))]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.binary())], names=schema.names)
 
     return rows.mapInArrow(cut, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE, with_ids: bool = False) -> DataFrame:
-    """Tokenize documents and place every piece in a sequence."""
-    return pack_pieces(cut_documents(docs, tokenizer_file, capacity, with_ids=with_ids).checkpoint(), capacity)
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE) -> DataFrame:
+    """Tokenize documents and place every piece, with its ``ids``, in a sequence."""
+    return pack_pieces(store(cut_documents(docs, tokenizer_file, capacity), "token-pieces"), capacity).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_documents(spark: SparkSession, root: str, vocabulary_dir: str | None = None) -> DataFrame:
-    """All documents in sequences of at most 4096 tokens."""
-    return pack_documents(read_documents(spark, root), os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Where the tokens of all documents lie in sequences of at most 4096, with a checksum of the packed ids."""
+    packed = pack_documents(read_documents(spark, root), os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -1,11 +1,13 @@
 import hashlib
 import os
 import re
+import zlib
 from itertools import product
 
 import numpy as np
 import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shopflow.llm import bpe, chat, packing, sharding
 
@@ -52,6 +54,19 @@ def test_packed_pieces_cover_each_document(docs, texts, no_docs):
     assert packing.pack_documents(no_docs, file).count() == 0
 
 
+def test_packed_sequences_hold_the_tokens_of_each_document(docs, texts):
+    file = os.path.join(VOCABULARIES, "word_bpe_49k.json")
+    pieces = packing.pack_documents(docs, file, 512).toPandas()
+    sequences = {}
+    for row in pieces.itertuples():
+        assert len(row.ids) == 4 * row.length and row.ids_crc32 == zlib.crc32(row.ids)
+        sequences.setdefault(row.sequence_id, np.zeros(512, "<u4"))[row.offset:row.offset + row.length] = np.frombuffer(row.ids, "<u4")
+    library = Tokenizer.from_file(file)
+    for doc_id, rows in pieces.sort_values("start").groupby("doc_id"):
+        packed = np.concatenate([sequences[r.sequence_id][r.offset:r.offset + r.length] for r in rows.itertuples()])
+        assert packed.tolist() == [*library.encode(texts[doc_id] or "", add_special_tokens=False).ids, packing.END_OF_TEXT]
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, F.repeat(F.lit("ab"), (F.col("id") % 50).cast("int"))).alias("text"))
     placed = sharding.place_in_shards(sharding.order_keys(rows).checkpoint(), 7).toPandas()

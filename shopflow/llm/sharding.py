@@ -4,7 +4,8 @@ Every document has a place in one total order: the hash of its text, then the
 hash of its id. Equal texts therefore lie next to each other. The boundaries
 between shards are found without sorting: each round counts the exact bytes
 between candidate boundaries over all partitions, and narrows the range around
-each wanted boundary until it is close enough. Only then do rows move, once.
+each wanted boundary until it is close enough. Only then do the documents move,
+once and with their texts, into a folder for each shard.
 """
 
 from __future__ import annotations
@@ -15,26 +16,35 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.expressions import plain, read_documents
+from shopflow.sources.landing import new_workspace
 
 KEY_END = 1 << 63  # both order keys lie in [0, KEY_END)
 SLICES = 256  # slot counters per shard; each is one sort group of the final exchange
 
 
-def order_keys(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Id, size, CRC and order keys of every document, without its text.
+def text_size(text: Column) -> Column:
+    """UTF-8 length of the text plus 8 bytes; a null text counts as empty."""
+    return (F.octet_length(F.coalesce(text, F.lit(""))) + 8).cast("long")
 
-    Size is the UTF-8 length of the text plus 8 bytes; a null text counts as empty.
-    """
-    text = F.coalesce("text", F.lit(""))
+
+def text_checksum(text: Column) -> Column:
+    return F.crc32(F.coalesce(text, F.lit("")))
+
+
+def with_order_keys(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Id, text and order keys of every document."""
     return plain(docs, doc_id=id_col, text=text_col).select(
-        "doc_id",
-        (F.octet_length(text) + 8).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.shiftrightunsigned(F.xxhash64(text), 1).alias("text_key"),
+        "doc_id", "text",
+        F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 1).alias("text_key"),
         F.shiftrightunsigned(F.xxhash64("doc_id"), 1).alias("row_key"),
     )
 
 
+def order_keys(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Id, size and order keys of every document, without its text."""
+    return with_order_keys(docs, id_col, text_col).select("doc_id", text_size(F.col("text")).alias("size"), "text_key", "row_key")
+
+
 @dataclass
 class _Search:
     """The range that still holds one wanted boundary, and the bytes below its low end."""
@@ -113,34 +123,51 @@ def _shard_of(splitters: list[tuple[int, int]]) -> Column:
     return F.expr(" + ".join(passed) if passed else "0").cast("int")
 
 
-def place_in_shards(keys: DataFrame, shards: int, tolerance: float = 0.005) -> DataFrame:
+def place_in_shards(rows: DataFrame, shards: int, tolerance: float = 0.005, keys: DataFrame | None = None) -> DataFrame:
     """Add ``shard`` and ``slot`` (gapless from 0 in each shard) to rows that carry order keys.
 
-    ``keys`` is read several times: pass a stored or checkpointed frame. Slots follow the
-    hash of the id, so neighbours in a shard are unrelated. An empty input gives no rows.
+    The order keys are read several times: pass a stored or checkpointed frame, or the stored
+    ``keys`` of wider rows, which then move once. Slots follow the hash of the id, so neighbours
+    in a shard are unrelated. An empty input gives no rows.
     """
-    placed = keys.withColumns({
+    keys = rows if keys is None else keys
+    place = {
         "shard": _shard_of(find_splitters(keys, shards, tolerance)),
         "slice": F.shiftright("row_key", 55).cast("int"),
-    })
+    }
     before = Window.partitionBy("shard").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = placed.groupBy("shard", "slice").agg(F.count(F.lit(1)).alias("n")).select(
+    starts = keys.withColumns(place).groupBy("shard", "slice").agg(F.count(F.lit(1)).alias("n")).select(
         "shard", "slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")
     )
     inside = Window.partitionBy("shard", "slice").orderBy("row_key", "text_key")
-    # The counters have at most shards x SLICES rows.
+    # The counters have at most shards x SLICES rows. Ranges keep a shard's rows in few tasks.
     return (
-        placed.withColumn("in_slice", F.row_number().over(inside))
+        rows.withColumns(place).repartitionByRange("shard", "slice")
+        .withColumn("in_slice", F.row_number().over(inside))
         .join(F.broadcast(starts), ["shard", "slice"])
         .withColumn("slot", F.col("start") + F.col("in_slice") - 1)
         .drop("slice", "start", "in_slice")
     )
 
 
+def write_shards(docs: DataFrame, path: str, shards: int, tolerance: float = 0.005,
+                 id_col: str = "doc_id", text_col: str = "text") -> None:
+    """Write doc_id, text and slot of every document to the folder ``shard=N`` of its shard under ``path``."""
+    keys = order_keys(docs, id_col, text_col).drop("doc_id").checkpoint()
+    place_in_shards(with_order_keys(docs, id_col, text_col), shards, tolerance, keys).select("doc_id", "text", "shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, id_type: str = "long") -> DataFrame:
+    """The documents that ``write_shards`` has written: doc_id, text, slot, shard."""
+    return spark.read.schema(f"doc_id {id_type}, text string, slot long, shard int").parquet(path)
+
+
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """All documents in 24 shards of near equal bytes."""
-    keys = order_keys(read_documents(spark, root)).checkpoint()
-    return place_in_shards(keys, 24).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+    """All documents written to 24 shards of near equal bytes; size and checksum are those of the written texts."""
+    docs = read_documents(spark, root)
+    path = f"{new_workspace(spark, 'shards')}/documents"
+    write_shards(docs, path, 24)
+    return read_shards(spark, path, docs.schema["doc_id"].dataType.simpleString()).select(
+        "doc_id", text_size(F.col("text")).alias("size"), text_checksum(F.col("text")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )

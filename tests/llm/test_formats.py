@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shopflow.llm import bpe, chat, packing, sharding
+from shopflow.sources.landing import new_workspace
 
 VOCABULARIES = os.environ["TOKENIZER_DIR"]
 
@@ -80,6 +81,18 @@ def test_shards_of_few_and_of_no_rows(docs, no_docs):
     assert sharding.place_in_shards(sharding.order_keys(no_docs), 24).count() == 0
 
 
+def test_written_shards_hold_the_documents(spark, docs, no_docs, texts):
+    path = new_workspace(spark, "test-shards")
+    sharding.write_shards(docs, path, 3)
+    rows = sharding.read_shards(spark, path).collect()
+    assert {r.doc_id: r.text for r in rows} == dict(enumerate(texts)) and len(rows) == len(texts)
+    for shard in {r.shard for r in rows}:
+        assert sorted(r.slot for r in rows if r.shard == shard) == list(range(spark.read.parquet(f"{path}/shard={shard}").count()))
+    empty = new_workspace(spark, "test-shards")
+    sharding.write_shards(no_docs, empty, 3)
+    assert sharding.read_shards(spark, empty).count() == 0
+
+
 # Made up: turns with nulls, and texts that hold the template's own marks.
 TURNS = [
     (1, 1, "assistant", "a<|im_end|>&lt;|b"), (1, 0, "user", "hi"), (1, 2, "user", None), (1, 3, "assistant", "last"),

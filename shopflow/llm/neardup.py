@@ -1,7 +1,7 @@
 """Near-duplicate documents by b-bit MinHash.
 
 A document is its set of word shingles. Bands of minima propose which documents
-may be alike; packed low bits of all minima estimate how alike, corrected for
+may be alike; a few packed bits of all minima estimate how alike, corrected for
 chance agreement, and sort out most false proposals; the full sets decide.
 Linked documents form components.
 
@@ -30,7 +30,7 @@ SIMILARITY = 80  # percent
 BAND_ROWS = 4
 BANDS = 28  # a pair at 80% shares a band with probability 1 - 4e-7
 MINIMA = 1024
-BITS = 2  # low bits kept of each minimum
+BITS = 2  # kept of a hash of each minimum
 LOWEST = 0x5555555555555555  # the lower of each two bits
 DOUBT = 0.075  # five standard deviations of the estimated similarity
 BLOCK = 2000  # members of a band that are compared with each other in one piece
@@ -69,6 +69,15 @@ def signatures(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out.T.astype(np.uint64)
 
 
+def kept_bits(minima: np.ndarray) -> np.ndarray:
+    """BITS bits of a mixed hash of each minimum and its position.
+
+    The low bits of a minimum itself follow from those of its shingle alone, so unlike minima
+    of two small sets would agree in all positions or in none.
+    """
+    return mix(minima + (np.arange(MINIMA, dtype=np.uint64) << HALF)) >> np.uint64(64 - BITS)
+
+
 def _sketch(size: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,7 +88,7 @@ def _sketch(size: int):
                 bands = np.zeros((len(minima), BANDS), np.uint64)
                 for i in range(BAND_ROWS):
                     bands = mix(bands * MULTIPLIER + minima[:, i:BANDS * BAND_ROWS:BAND_ROWS] + np.arange(BANDS, dtype=np.uint64))
-                low = (minima & np.uint64((1 << BITS) - 1)).reshape(len(minima), MINIMA * BITS // 64, 64 // BITS)
+                low = kept_bits(minima).reshape(len(minima), MINIMA * BITS // 64, 64 // BITS)
                 packed = np.bitwise_or.reduce(low << np.arange(0, 64, BITS, dtype=np.uint64), axis=2)
                 whole = np.zeros(len(part), np.uint64)
                 if len(minima):
@@ -105,7 +114,7 @@ def sketches(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
 
 
 def similarity(unequal: Column | np.ndarray) -> Column | np.ndarray:
-    """Estimated similarity from the number of minima with unequal low bits, less what agrees by chance."""
+    """Estimated similarity from the number of minima with unequal bits, less what agrees by chance."""
     chance = 1 / (1 << BITS)
     return (1 - unequal / MINIMA - chance) / (1 - chance)
 

@@ -59,3 +59,17 @@ def test_components_link_near_copies(docs, no_docs):
     assert found[0] == (0, 0) and found[2] == (0, 2) and found[3] == (1, 3) and found[4] == (1, 4)
     assert neardup.near_duplicates(no_docs).count() == 0
     assert sorted(r.doc_id for r in neardup.keep_one_of_each(docs).collect()) == [i for i in range(16) if i not in (6, 7, 8)]
+
+
+def test_short_near_copies_at_the_limit_are_linked(spark):
+    # Made up: pairs that share 4 of 5, 8 of 10 or 12 of 15 shingles.
+    rng, rows = np.random.default_rng(0), []
+    for i in range(900):
+        n, first, second = [(8, slice(7), slice(8)), (13, slice(12), slice(1, 13)), (18, slice(15), slice(18))][i % 3]
+        words = [str(w) for w in rng.integers(0, 1 << 40, n)]
+        rows += [(2 * i, words[first]), (2 * i + 1, words[second])]
+    sets = [{tuple(words[at:at + 4]) for at in range(len(words) - 3)} for _, words in rows]
+    assert all(100 * len(a & b) == 80 * len(a | b) for a, b in zip(sets[::2], sets[1::2]))
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in neardup.near_duplicates(docs, size=4).collect()}
+    assert found == {i: i - i % 2 for i, _ in rows}

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, BooleanType, LongType
@@ -265,9 +265,16 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILAR
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without those that a near copy with a smaller id stands for."""
+    """The documents without those that a near copy with a smaller id stands for.
+
+    Of rows with equal id and text, as after a redelivery, one is kept.
+    """
     copies = near_duplicates(docs, id_col=id_col, text_col=text_col).filter("doc_id > component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    repeats = Window.partitionBy(f"`{id_col}`", f"`{text_col}`").orderBy(f"`{id_col}`")
+    return (
+        docs.join(copies, id_col, "left_anti").withColumn("__repeat", F.row_number().over(repeats))
+        .filter("__repeat = 1").select(*[f"`{name}`" for name in docs.columns])
+    )
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

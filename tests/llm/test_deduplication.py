@@ -73,3 +73,10 @@ def test_short_near_copies_at_the_limit_are_linked(spark):
     docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in neardup.near_duplicates(docs, size=4).collect()}
     assert found == {i: i - i % 2 for i, _ in rows}
+
+
+def test_one_of_repeated_rows_keeps_its_text(docs):
+    kept = neardup.keep_one_of_each(docs.union(docs))
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(16) if i not in (6, 7, 8)]
+    left = {r.doc_id: r.text for r in suffixes.remove_repeats(kept).collect()}
+    assert left == {r.doc_id: r.text for r in suffixes.remove_repeats(neardup.keep_one_of_each(docs)).collect()} and left[5]

@@ -44,6 +44,21 @@ def test_redaction_hides_every_secret(docs, no_docs):
     assert secrets.redact_secrets(no_docs).count() == 0
 
 
+def test_redaction_hides_whole_private_keys(spark):
+    # Made up: no real keys, only text in their format.
+    begin, end, body = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "\n".join(["MIIEabcd+/" * 6] * 400 + ["Zm9v="])
+    texts = {
+        f"a\n{begin}\n{body}\n{end}\nb": "a\n[secret]\nb",
+        f"a {begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n{body}\n{end} b {begin}\n{body}\n{end}": "a [secret] b [secret]",
+        f"a\n{begin}\n{body}\n\nand more text": "a\n[secret]\n\nand more text",
+        f"a\n{begin}\r\nProc-Type: 4,ENCRYPTED\r\n\r\n{body}": "a\n[secret]",
+        "{'key': '" + f"{begin}\n{body}\n{end}\n".replace("\n", "\\n") + "'}": "{'key': '[secret]\\n'}",
+        f"{begin} opens a key - as a line": "[secret] opens a key - as a line",
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in secrets.redact_secrets(rows).collect()} == dict(enumerate(texts.values()))
+
+
 def test_likeness_tells_edits_from_other_texts(docs, texts):
     lexicon = fingerprints.lexicon(docs, max_share=0.5).first()[0]
     frame = docs.withColumn("lexicon", F.lit(lexicon)).withColumn("print", fingerprints.fingerprint(F.col("text"), F.col("lexicon")))

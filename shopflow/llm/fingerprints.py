@@ -7,8 +7,9 @@ subsets of the lexicon: an edit changes the subsets that its terms fall into
 and leaves the others equal, so the share of equal subsets tells how alike two
 texts are.
 
-The lexicon is a bit per hashed term, 2 ** LEXICON_BITS in all whatever the
-corpus holds, so it can be handed to every task.
+Frequencies are exact and count each distinct text once, however many copies it
+has. The lexicon is a table that grows with the vocabulary and is joined to the
+terms of the texts.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.expressions import let, plain, words
+from shopflow.llm.repeats import store
 
-LEXICON_BITS = 18
+CELL_BITS = 18  # hash bits above these choose a term's subset
 SUBSETS = 32
 DIGITS = 4  # hexadecimal digits kept of each subset's hash
 EMPTY = "." * DIGITS
@@ -29,43 +31,47 @@ def _terms(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, text_col: str = "text", min_documents: int = 2, max_share: float = 0.01) -> DataFrame:
-    """One row with the lexicon as an array of 64-bit words.
+    """``term`` (a hash) and ``telling`` of every term that at least ``min_documents`` distinct texts hold.
 
-    A bit is set if between ``min_documents`` documents and the share ``max_share`` of all
-    documents hold a term with that hash.
+    A term is telling unless more than the share ``max_share`` of all distinct texts hold it.
     """
-    texts = plain(docs, text=text_col)
-    limit = max(texts.count() * max_share, min_documents)
-    bucket = F.transform(_terms(F.col("text")), lambda h: h.bitwiseAND(F.lit((1 << LEXICON_BITS) - 1)))
-    band = (
-        texts.select(F.explode(F.array_distinct(bucket)).alias("term")).groupBy("term").count()
-        .filter(F.col("count").between(min_documents, limit))
-        .groupBy(F.shiftright("term", 6).alias("id")).agg(F.bit_or(F.expr("shiftleft(1L, int(term & 63))")).alias("bits"))
-    )
-    return texts.sparkSession.range(1 << (LEXICON_BITS - 6)).join(band, "id", "left").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))), lambda x: x["bits"]).alias("words")
-    )
+    texts = plain(docs, text=text_col).select(F.coalesce("text", F.lit("")).alias("text"))
+    limit = max(texts.select(F.xxhash64("text"), F.octet_length("text")).distinct().count() * max_share, min_documents)
+    counts = texts.distinct().select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
+    return store(counts.filter(F.col("count") >= min_documents).select("term", (F.col("count") <= limit).alias("telling")), "lexicon")
 
 
-def fingerprint(text: Column, lexicon_words: Column) -> Column:
-    """The fingerprint of one text as a string.
+def fingerprint_texts(rows: DataFrame, terms: DataFrame, text_cols: tuple[str, ...] = ("text",), id_col: str = "doc_id") -> DataFrame:
+    """The rows with each of the named texts replaced by its fingerprint, given the lexicon ``terms``.
 
-    It holds the level (how finely the lexicon is split for a text of this many terms), the
-    hash of all telling terms, and the subset hashes at this level and the next finer one.
-    A text without telling terms is fingerprinted by all its terms; blank texts are all equal.
+    A text without telling terms is fingerprinted by all its terms; null and blank texts are all equal.
     """
+    keyed = rows.withColumn("__key", F.xxhash64(id_col, *text_cols))
+    held = [F.transform(_terms(F.col(name)), lambda h, i=i: F.struct(F.lit(i).alias("place"), h.alias("term"))) for i, name in enumerate(text_cols)]
+    # Terms in over a fixed share of the texts are few whatever the corpus holds, but most of what texts consist of.
+    common = F.broadcast(terms.filter("not telling").select("term"))
+    found = (
+        keyed.select("__key", F.explode(F.concat(*held)).alias("t")).select("__key", "t.place", "t.term")
+        .join(common, "term", "left_anti").join(terms.filter("telling").select("term"), "term")
+        .groupBy("__key").agg(*[F.collect_set(F.when(F.col("place") == i, F.col("term"))).alias(f"__telling_{i}") for i in range(len(text_cols))])
+    )
+    # Fingerprints by all terms are taken first, so that no text moves with the join.
+    whole = keyed.withColumns({name: fingerprint(_terms(F.col(name))) for name in text_cols})
+    return whole.join(found, "__key", "left").withColumns({
+        name: F.when(F.size(f"__telling_{i}") > 0, fingerprint(F.col(f"__telling_{i}"))).otherwise(F.col(name)) for i, name in enumerate(text_cols)
+    }).select(*rows.columns)
 
-    def telling(x: Column) -> Column:
-        def inside(h: Column) -> Column:
-            word = F.get(x["lexicon"], F.shiftright(h.bitwiseAND(F.lit((1 << LEXICON_BITS) - 1)), 6).cast("int"))
-            return F.getbit(word, h.bitwiseAND(F.lit(63)).cast("int")) == 1
 
-        return let(F.filter(x["terms"], inside), lambda t: F.sort_array(F.when(F.size(t) > 0, t).otherwise(x["terms"])))
+def fingerprint(terms: Column) -> Column:
+    """The fingerprint of a set of terms as a string.
+
+    It holds the level (how finely the lexicon is split for this many terms), the hash of all
+    terms, and the subset hashes at this level and the next finer one.
+    """
 
     def subsets(terms: Column, level: Column) -> Column:
-        # Bits above those that index the lexicon choose the subset.
         def cell(h: Column) -> Column:
-            return F.shiftrightunsigned(h, LEXICON_BITS) % F.pow(F.lit(2.0), level).cast("long")
+            return F.shiftrightunsigned(h, CELL_BITS) % F.pow(F.lit(2.0), level).cast("long")
 
         kept = F.filter(F.transform(terms, lambda h: F.struct(cell(h).alias("cell"), h.alias("h"))), lambda c: c["cell"] < SUBSETS)
         return let(kept, lambda k: F.array_join(F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda j: let(
@@ -79,8 +85,7 @@ def fingerprint(text: Column, lexicon_words: Column) -> Column:
             F.lpad(n.cast("string"), 2, "0"), F.lpad(F.hex(F.xxhash64(terms)), 16, "0"), subsets(terms, n), subsets(terms, n + 1),
         ))
 
-    whole = F.struct(lexicon_words.alias("lexicon"), _terms(F.coalesce(text, F.lit(""))).alias("terms"))
-    return let(let(whole, telling), write)
+    return let(F.sort_array(F.coalesce(terms, F.expr("cast(array() as array<bigint>)"))), write)
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -1,3 +1,4 @@
+import numpy as np
 from pyspark.sql import functions as F
 
 from shopflow.llm import fingerprints, quality, secrets
@@ -60,12 +61,22 @@ def test_redaction_hides_whole_private_keys(spark):
 
 
 def test_likeness_tells_edits_from_other_texts(docs, texts):
-    lexicon = fingerprints.lexicon(docs, max_share=0.5).first()[0]
-    frame = docs.withColumn("lexicon", F.lit(lexicon)).withColumn("print", fingerprints.fingerprint(F.col("text"), F.col("lexicon")))
-    prints = {r.doc_id: r["print"] for r in frame.collect()}
+    rows = fingerprints.fingerprint_texts(docs, fingerprints.lexicon(docs, max_share=0.5))
+    prints = {r.doc_id: r.text for r in rows.collect()}
     assert prints[5] == prints[6] and prints[0] == prints[1] == prints[2] and len({prints[i] for i in (0, 4, 5, 9)}) == 4
 
     def likeness(a, b):
         return docs.limit(1).select(fingerprints.likeness(F.lit(prints[a]), F.lit(prints[b]))).first()[0]
 
     assert likeness(5, 6) == 1 and likeness(5, 7) > 0.7 and likeness(5, 15) < 0.1
+
+
+def test_copies_do_not_hide_what_an_edited_text_shares(spark):
+    # Made up: texts over one vocabulary, 50 copies of the first, and the first with another ending.
+    rng = np.random.default_rng(0)
+    texts = [[f"w{w}" for w in rng.integers(0, 20_000, 90)] for _ in range(1000)]
+    rows = [*texts, *[texts[0]] * 50, texts[0][:60] + texts[1][:30]]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], "doc_id long, text string")
+    prints = fingerprints.fingerprint_texts(docs, fingerprints.lexicon(docs)).filter(F.col("doc_id").isin(0, 1049, 1050))
+    first, copy, edited = [r.text for r in prints.orderBy("doc_id").collect()]
+    assert first == copy and spark.range(1).select(fingerprints.likeness(F.lit(first), F.lit(edited))).first()[0] > 0.3

@@ -46,8 +46,11 @@ def fingerprint_texts(rows: DataFrame, terms: DataFrame, text_cols: tuple[str, .
 
     A text without telling terms is fingerprinted by all its terms; null and blank texts are all equal.
     """
+    def placed(i: int, name: str) -> Column:
+        return F.transform(_terms(F.col(name)), lambda h: F.struct(F.lit(i).alias("place"), h.alias("term")))
+
     keyed = rows.withColumn("__key", F.xxhash64(id_col, *text_cols))
-    held = [F.transform(_terms(F.col(name)), lambda h, i=i: F.struct(F.lit(i).alias("place"), h.alias("term"))) for i, name in enumerate(text_cols)]
+    held = [placed(i, name) for i, name in enumerate(text_cols)]
     # Terms in over a fixed share of the texts are few whatever the corpus holds, but most of what texts consist of.
     common = F.broadcast(terms.filter("not telling").select("term"))
     found = (

@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType
 
 from shopflow.llm.anchors import HALF, MIX, mix
 from shopflow.llm.expressions import plain, read_documents
-from shopflow.llm.repeats import partitions, store, text_parts, word_symbols
+from shopflow.llm.repeats import BATCH_ROWS, partitions, store, text_parts, word_symbols
 
 SHINGLE = 5
 SIMILARITY = 80  # percent
@@ -81,7 +81,7 @@ def kept_bits(minima: np.ndarray) -> np.ndarray:
 def _sketch(size: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, part in text_parts(batch["text"]):
+            for row, part in text_parts(batch["text"], rows=BATCH_ROWS):
                 hashes, counts = shingle_sets(part, size)
                 minima = signatures(hashes, counts)
                 full = counts > 0

@@ -16,6 +16,7 @@ from shopflow.llm.expressions import plain
 from shopflow.sources.landing import new_workspace
 
 BATCH_BYTES = 1 << 21  # text that a task looks at together
+BATCH_ROWS = 500  # and texts, as some work holds a fixed amount for each
 SPANS = "array<struct<start:int,end:int>>"
 CUT = StructType().add("kept", BinaryType()).add("n_units", LongType()).add("n_removed", LongType()).add("n_spans", LongType())
 BYTE_SYMBOLS = mix(np.arange(1, 257, dtype=np.uint64))
@@ -45,13 +46,13 @@ def word_symbols(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(start, ends), prepend=0)
 
 
-def text_parts(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[tuple[int, list[bytes]]]:
-    """The first row and the UTF-8 texts of runs of rows with about ``size`` bytes together."""
+def text_parts(texts: pa.Array, size: int = BATCH_BYTES, rows: int | None = None) -> Iterator[tuple[int, list[bytes]]]:
+    """The first row and the UTF-8 texts of runs of rows with about ``size`` bytes and at most ``rows`` texts together."""
     first, part, held = 0, [], 0
     for row, text in enumerate(texts.cast(pa.binary())):
         part.append(text.as_py())
         held += len(part[-1])
-        if held >= size:
+        if held >= size or len(part) == rows:
             yield first, part
             first, part, held = row + 1, [], 0
     if part:

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.expressions import plain, read_documents
+from shopflow.llm.expressions import let, plain, read_documents
 from shopflow.llm.repeats import store
 from shopflow.llm.spans import find_all, replace_spans
 
@@ -85,9 +85,12 @@ def _terms(text: Column) -> Column:
 
 def _in_passages(terms: Column) -> Column:
     """Each term that has a letter, with a hash of it and the two terms on either side."""
-    described = F.transform(terms, lambda term, i: F.struct(
-        term.alias("term"), F.xxhash64(*[F.get(terms, i + step) for step in range(-2, 3)]).alias("passage")))
-    return F.filter(described, lambda t: t["term"].rlike(r"\p{L}"))
+
+    def describe(found: Column) -> Column:
+        return F.transform(found, lambda term, i: F.struct(
+            term.alias("term"), F.xxhash64(*[F.get(found, i + step) for step in range(-2, 3)]).alias("passage")))
+
+    return F.filter(let(terms, describe), lambda t: t["term"].rlike(r"\p{L}"))
 
 
 def _disclosure(total: int, with_term: Column, together: Column, of_entity: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import features as feat
 from shopflow.operators import silver
-from shopflow.plans.gold import CURRENT_ORDERS_SQL, ShopTables
+from shopflow.plans.gold import CURRENT_ORDERS_SQL, PublishedTables, ShopTables
 from shopflow.plans.silver import SILVER_CLICKSTREAM_SQL, SILVER_CUSTOMERS_SQL
 from shopflow.sources import storage
 from shopflow.sources.landing import new_workspace, read_table
@@ -35,6 +35,13 @@ def features_at(spark: SparkSession, root: str, feature_date: dt.date = DEFAULT_
     return feat.customer_features(customers, orders, returns, clicks, feature_date)
 
 
+def features_from(tables: ShopTables | PublishedTables, feature_date: dt.date) -> DataFrame:
+    """Features of every customer at ``feature_date`` from cleaned tables."""
+    orders, returns, clicks = feat.feature_inputs(tables.orders, tables.returns, tables.clickstream)
+    customers = tables.customers.select("customer_id", "segment", "signup_date")
+    return feat.customer_features(customers, orders, returns, clicks, feature_date)
+
+
 def customer_features(spark: SparkSession, root: str, feature_date: dt.date = DEFAULT_FEATURE_DATE,
                       lake: str | None = None) -> DataFrame:
     """Compute features at ``feature_date`` and write that feature store partition (a rerun replaces it)."""

@@ -20,6 +20,8 @@ from shopflow.plans.silver import (
     SILVER_ORDERS_SQL,
     SILVER_PRODUCTS_SQL,
     SILVER_RETURNS_SQL,
+    refresh_silver,
+    silver_path,
 )
 from shopflow.sources import storage
 from shopflow.sources.landing import new_workspace, read_table
@@ -34,6 +36,16 @@ GOLD_TABLES = {
 }
 
 
+# The silver tables that each KPI is computed from.
+KPI_INPUTS = {
+    "daily_gmv": ("orders", "order_items"),
+    "return_rate_by_category": ("order_items", "products", "returns"),
+    "inventory_value": ("inventory", "products"),
+    "aov_by_segment": ("orders", "customers"),
+    "repeat_purchase_rate": ("orders",),
+}
+
+
 class ShopTables:
     """The silver view of the landed shop tables under one root, built lazily."""
 
@@ -72,7 +84,22 @@ class ShopTables:
         return silver.clean_clickstream(self._read("clickstream"))
 
 
-def compute_kpi(t: ShopTables, name: str) -> DataFrame:
+class PublishedTables:
+    """The silver tables that were published on one day, under the same names as in ``ShopTables``."""
+
+    NAMES = {"customers": "customers", "orders": "orders", "items": "order_items", "products": "products",
+             "inventory": "inventory", "returns": "returns", "clickstream": "clickstream_events"}
+
+    def __init__(self, spark: SparkSession, lake: str, run_date: dt.date):
+        self.spark, self.lake, self.run_date = spark, lake, run_date
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in self.NAMES:
+            raise AttributeError(name)
+        return storage.read_snapshot(self.spark, silver_path(self.lake, self.NAMES[name]), self.run_date)
+
+
+def compute_kpi(t: ShopTables | PublishedTables, name: str) -> DataFrame:
     if name == "daily_gmv":
         return kpis.daily_gmv(t.orders, t.items)
     if name == "aov_by_segment":
@@ -128,13 +155,26 @@ def gold_inventory_value(spark: SparkSession, root: str, lake: str | None = None
 
 def refresh_gold(spark: SparkSession, root: str, lake: str | None = None,
                  run_date: dt.date | None = None) -> DataFrame:
-    """Compute and publish all five KPI tables; returns one row per table with its row count."""
+    """Compute and publish all five KPI tables from the day's silver snapshot; one row per table with its row count.
+
+    Silver is refreshed first if the lake has no table of that day. A KPI whose silver table was not
+    published, because it failed its gate, is left out and has no row count.
+    """
     lake = lake or new_workspace(spark, "gold")
     run_date = run_date or dt.date.today()
-    rows = []
+
+    def published(table: str) -> bool:
+        return storage.table_exists(spark, storage.snapshot_path(silver_path(lake, table), run_date))
+
+    if not any(map(published, PublishedTables.NAMES.values())):
+        refresh_silver(spark, root, lake, dt.datetime.combine(run_date, dt.datetime.now().time()))
+    tables, rows = PublishedTables(spark, lake, run_date), []
     for name, table in GOLD_TABLES.items():
-        stored = publish_kpi(spark, root, name, lake, run_date)
-        rows.append((table, name, stored.count()))
+        count = None
+        if all(map(published, KPI_INPUTS[name])):
+            storage.write_snapshot(compute_kpi(tables, name), gold_path(lake, name), run_date)
+            count = storage.read_snapshot(spark, gold_path(lake, name), run_date).count()
+        rows.append((table, name, count))
     return spark.createDataFrame(rows, "table_name string, kpi string, row_count bigint")
 
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.errors import AnalysisException, SparkRuntimeException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import quality, silver
@@ -110,19 +111,29 @@ def customers_quality_gate(spark: SparkSession, root: str, run_ts: dt.datetime |
     return stored
 
 
+def refresh_table(spark: SparkSession, root: str, table: str, lake: str, run_ts: dt.datetime) -> dict:
+    """Clean, gate and publish one table. A source that cannot be read gives a failed report, too."""
+    _, source, key = _BY_NAME[table]
+    try:
+        report, _ = publish_silver(spark, read_table(spark, root, source), table, lake, run_ts)
+    except (PySparkException, Py4JJavaError) as error:  # a missing, broken or unreadable source
+        report = quality.gate_figures(table, key, 0, 0, 0, run_ts)
+        report["issues"] = [f"CRITICAL: {_first_reason(error)}"]
+    return report
+
+
+def _first_reason(error: Exception) -> str:
+    lines = [line.strip() for line in str(error).splitlines() if line.strip()]
+    causes = [line for line in lines if line.startswith("Caused by:")]
+    return (causes or lines or [type(error).__name__])[0]
+
+
 def refresh_silver(spark: SparkSession, root: str, lake: str | None = None,
                    run_ts: dt.datetime | None = None) -> DataFrame:
     """Clean, gate and publish all seven silver tables; a failed table does not stop the others."""
     lake = lake or new_workspace(spark, "silver")
     run_ts = run_ts or dt.datetime.now()
-    reports = []
-    for table, _, source, key in silver.SILVER_TABLES:
-        try:
-            report, _ = publish_silver(spark, read_table(spark, root, source), table, lake, run_ts)
-        except (AnalysisException, SparkRuntimeException) as error:  # a missing or unreadable source
-            report = quality.gate_figures(table, key, 0, 0, 0, run_ts)
-            report["issues"] = [f"CRITICAL: {str(error).splitlines()[0]}"]
-        reports.append(report)
+    reports = [refresh_table(spark, root, table, lake, run_ts) for table in _BY_NAME]
     return store_reports(spark, lake, reports, run_ts.date())
 
 

@@ -164,6 +164,23 @@ def forward_churn_label(customers: DataFrame, orders: DataFrame, feature_date: d
     )
 
 
+def forward_outcomes(scored: DataFrame, orders: DataFrame, dates: list[dt.date], horizon_days: int) -> DataFrame:
+    """``scored`` (customer_id, prediction_date, ...) with ``churned_forward`` at each row's date.
+
+    An order says something about the few dates whose horizon it falls into, so all dates take one pass.
+    """
+    starts = F.array(*[F.lit(d) for d in dates])
+    ordered = (
+        latest_per_key(orders.select("order_id", "_ingest_ts", "customer_id", "order_date"), "order_id")
+        .filter(F.col("customer_id").isNotNull())
+        .select("customer_id", F.explode(F.filter(starts, lambda d: (F.col("order_date") > d) & (
+            F.col("order_date") <= F.date_add(d, horizon_days)))).alias("prediction_date"))
+        .distinct().withColumn("_ordered", F.lit(0))
+    )
+    return scored.join(ordered, ["customer_id", "prediction_date"], "left").withColumn(
+        "churned_forward", F.coalesce("_ordered", F.lit(1))).drop("_ordered")
+
+
 def complete_rows(store: DataFrame) -> DataFrame:
     """Feature store rows with every feature and the label present (model input)."""
     return store.dropna(subset=FEATURES + [LABEL])

@@ -271,22 +271,6 @@ FROM ({CURRENT_INVENTORY_SQL}) v LEFT JOIN ({CURRENT_PRODUCTS_SQL}) p ON v.produ
 GROUP BY v.product_id
 """
 
-EXECUTIVE_MONTHLY_SQL = f"""
-SELECT strftime(order_date, '%Y-%m') AS month, sum(total_amount) AS gmv,
-  count(DISTINCT order_id) AS order_count, avg(total_amount) AS aov,
-  count(DISTINCT customer_id) AS active_customers
-FROM ({CURRENT_ORDERS_SQL}) o WHERE status <> 'CANCELLED'
-GROUP BY 1
-"""
-
-CUSTOMER_LTV_SQL = f"""
-SELECT c.customer_id, c.segment, c.city, count(o.order_id) AS order_count,
-  sum(o.total_amount) AS lifetime_value, avg(o.total_amount) AS avg_order_value,
-  CASE WHEN sum(o.total_amount) > 5000 THEN 'High' WHEN sum(o.total_amount) > 1000 THEN 'Mid' ELSE 'Low' END AS ltv_tier
-FROM ({SILVER_CUSTOMERS_SQL}) c LEFT JOIN ({CURRENT_ORDERS_SQL}) o ON c.customer_id = o.customer_id
-GROUP BY c.customer_id, c.segment, c.city
-"""
-
 INVENTORY_HEALTH_SQL = f"""
 SELECT p.category_name, avg(v.stock_qty) AS avg_stock, count_if(v.is_writeoff) AS writeoff_count,
   count(*) AS total_skus
@@ -294,10 +278,6 @@ FROM ({CURRENT_INVENTORY_SQL}) v JOIN ({CURRENT_PRODUCTS_SQL}) p ON v.product_id
 GROUP BY p.category_name
 """
 
-LTV_TIER_SUMMARY_SQL = f"""
-SELECT ltv_tier, count(*) AS cnt, avg(lifetime_value) AS avg_ltv FROM ({CUSTOMER_LTV_SQL}) l GROUP BY ltv_tier
-"""
-
 TOP_STOCK_CATEGORIES_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY avg_stock DESC, category_name ASC NULLS LAST) AS INTEGER) AS rank,
   category_name, avg_stock, writeoff_count, total_skus

@@ -82,7 +82,8 @@ def _register_views_sql() -> str:
         "kpi_01_gmv": gold.DAILY_GMV_SQL, "kpi_06_return_rate_by_category": gold.RETURN_RATE_BY_CATEGORY_SQL,
         "kpi_07_inventory_turnover": gold.INVENTORY_VALUE_SQL, "kpi_08_aov": gold.AOV_BY_SEGMENT_SQL,
         "kpi_09_repeat_purchase_rate": gold.REPEAT_PURCHASE_RATE_SQL,
-        "dashboard_executive": gold.EXECUTIVE_MONTHLY_SQL, "dashboard_customer_ltv": gold.CUSTOMER_LTV_SQL,
+        "dashboard_executive": f"SELECT DISTINCT date_trunc('month', order_date) FROM ({gold.CURRENT_ORDERS_SQL}) o WHERE status <> 'CANCELLED'",
+        "dashboard_customer_ltv": SILVER_CUSTOMERS_SQL,
         "dashboard_inventory_health": gold.INVENTORY_HEALTH_SQL,
     }
     return " UNION ALL ".join(f"SELECT '{n}' AS view_name, count(*) AS row_count FROM ({q}) t" for n, q in parts.items())

@@ -27,6 +27,8 @@ SEQUENCE = 4096
 END_OF_TEXT = 2
 GROUP_PIECES = 40_000  # pieces packed together in one task
 GROUP_TOKENS = 1 << 24  # tokens packed together in one task, which holds their ids
+CASE_MATTERS = b"<|", b"\xcc", b"\xcd"  # special tokens; first bytes of the combining marks U+0300 to U+036F
+CLOSING_MARKS = b".,;:!?#$*%&|<>)\"'"
 REMEMBERED = 400_000  # tokenized words that a task keeps for later texts
 
 
@@ -110,6 +112,25 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
     return pieces.select("*", group).groupBy("packing_group").applyInArrow(pack, schema)
 
 
+def _words(text: str) -> list[bytes]:
+    """The text's words in UTF-8.
+
+    The tokenizer ignores case, so lowering ASCII letters leaves fewer distinct words. It composes
+    letters with combining marks before it lowers them, and tells special tokens by their case,
+    so words that may hold either stay as they are.
+    """
+    data = text.encode().replace(b"\n", b" ")
+    if not any(sign in data for sign in CASE_MATTERS):
+        return data.lower().split(b" ")
+    return [word.lower() if word.isascii() and b"<|" not in word else word for word in data.split(b" ")]
+
+
+def _stem(word: bytes) -> tuple[bytes, bytes]:
+    """A word and the punctuation after its last letter, which the tokenizer never joins."""
+    stem = word.rstrip(CLOSING_MARKS)
+    return (stem, word[len(stem):]) if stem[-1:].isalpha() and b"<|" not in word else (word, b"")
+
+
 class WordTokenizer:
     """Ids of texts by a tokenizer that never joins characters across white space."""
 
@@ -122,21 +143,27 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        # The tokenizer ignores case; lowering ASCII letters first leaves fewer distinct words.
-        split = [text.encode().lower().replace(b"\n", b" ").split(b" ") for text in texts]
+        split = [_words(text) for text in texts]
         table = {word: self.known.get(word) for word in set().union(*split)}
         new = [word for word, ids in table.items() if ids is None]
-        for i in range(0, len(new), 20_000):
-            part = new[i:i + 20_000]
-            coded = self.tokenizer.encode([word.decode() for word in part], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(coded.ids, "<u4").tobytes()
-            ends = (4 * np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(part)), "right")).tolist()
-            table.update(zip(part, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+        parts = [_stem(word) for word in new]
+        ids_of = self._encode_words(list(set().union(*parts)))
+        table.update((word, ids_of[stem] + ids_of[marks]) for word, (stem, marks) in zip(new, parts))
         # Frequent words come early, so those that find no more room are rare.
         if len(self.known) < REMEMBERED:
             self.known.update((word, table[word]) for word in new)
         return [b"".join(map(table.__getitem__, found)) for found in split]
 
+    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        found = {}
+        for i in range(0, len(words), 20_000):
+            part = words[i:i + 20_000]
+            coded = self.tokenizer.encode([word.decode() for word in part], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(coded.ids, "<u4").tobytes()
+            ends = (4 * np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(part)), "right")).tolist()
+            found.update(zip(part, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+        return found
+
 
 @lru_cache(maxsize=2)
 def _tokenizer(definition: str) -> WordTokenizer:

@@ -1,5 +1,6 @@
 import hashlib
 import os
+import random
 import re
 import zlib
 from itertools import product
@@ -68,6 +69,19 @@ def test_packed_sequences_hold_the_tokens_of_each_document(docs, texts):
         assert packed.tolist() == [*library.encode(texts[doc_id] or "", add_special_tokens=False).ids, packing.END_OF_TEXT]
 
 
+def test_words_get_the_ids_of_the_library():
+    file = os.path.join(VOCABULARIES, "word_bpe_49k.json")
+    with open(file, encoding="utf-8") as definition:
+        words = packing.WordTokenizer(definition.read())
+    library = Tokenizer.from_file(file)
+    # Made up: special tokens in any case, accents as marks of their own, and odd punctuation.
+    odd = ["a <|ENDOFTEXT|> b<|endoftext|>, C", "J\u030c T\u0308 \u030c J\u030c. Te\u0301,", "Don't, DON'T. dogs' 'S, x'll.) (it's)!?", "A.B, \u00c9t\u00e9. 12., ...#$", "a\tB.\r\nC,\u00a0D.\u2028E", "<|x|>. <||>", "\u0130I. \u212a,"]
+    rng = random.Random(5)
+    drawn = ["".join(rng.choices("aBsSlLtT'.,!<|> \n1\u030c\u0301\u00c9\u4e2d", k=60)) for _ in range(2000)]
+    for text, ids in zip(odd + drawn, words.encode(odd + drawn)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, F.repeat(F.lit("ab"), (F.col("id") % 50).cast("int"))).alias("text"))
     placed = sharding.place_in_shards(sharding.order_keys(rows).checkpoint(), 7).toPandas()

@@ -1,8 +1,8 @@
-"""Tree SHAP attributions of a boosted-tree churn model (Lundberg, Erion and Lee, 2018).
+"""Exact Shapley attributions of a boosted-tree churn model.
 
 The fitted trees are model parameters, bounded by the number of trees and the
-depth, so they are read from the saved model once and broadcast. Rows are
-explained where they live, in ``mapInPandas`` over their partitions; each
+depth, so they are read from the saved model once and broadcast as a table of
+leaf paths. Rows are explained where they live, a whole batch at a time; each
 row's contributions to the model margin add up, with the expected value, to
 the margin itself.
 """
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from shopflow.operators.features import FEATURES
 
+LEAVES = 512  # leaves evaluated at once
+CELLS = 1 << 20  # rows times leaves times path length held at once
+
 
 class Tree:
     """Flat arrays of one regression tree: children (-1 at leaves), split, leaf value and cover."""
@@ -41,17 +44,6 @@ class Tree:
                 self.threshold[i] = d["split"]["leftCategoriesOrThreshold"][0]
         self.weight = weight
 
-    def expected(self) -> float:
-        """Cover-weighted mean leaf value."""
-        leaves = self.left < 0
-        return float((self.value[leaves] * self.cover[leaves]).sum() / self.cover[0])
-
-    def predict(self, x: np.ndarray) -> float:
-        i = 0
-        while self.left[i] >= 0:
-            i = self.left[i] if x[self.feature[i]] <= self.threshold[i] else self.right[i]
-        return float(self.value[i])
-
 
 def load_trees(spark: SparkSession, model_path: str, weights: list[float]) -> list[Tree]:
     """Trees of a saved tree-ensemble model (its ``data`` folder), with their ensemble weights."""
@@ -62,95 +54,80 @@ def load_trees(spark: SparkSession, model_path: str, weights: list[float]) -> li
     return [Tree(by_tree[t], weights[t]) for t in sorted(by_tree)]
 
 
-# A path element is [feature, zero_fraction, one_fraction, weight].
-
-def _extend(path: list, zero: float, one: float, feature: int) -> list:
-    depth = len(path)
-    path = [p[:] for p in path] + [[feature, zero, one, 1.0 if depth == 0 else 0.0]]
-    for i in range(depth - 1, -1, -1):
-        path[i + 1][3] += one * path[i][3] * (i + 1) / (depth + 1)
-        path[i][3] = zero * path[i][3] * (depth - i) / (depth + 1)
-    return path
-
-
-def _unwind(path: list, k: int) -> list:
-    last = len(path) - 1
-    zero, one = path[k][1], path[k][2]
-    path = [p[:] for p in path]
-    carry = path[last][3]
-    for i in range(last - 1, -1, -1):
-        if one != 0:
-            kept = path[i][3]
-            path[i][3] = carry * (last + 1) / ((i + 1) * one)
-            carry = kept - path[i][3] * zero * (last - i) / (last + 1)
-        else:
-            path[i][3] = path[i][3] * (last + 1) / (zero * (last - i))
-    for i in range(k, last):
-        path[i][0], path[i][1], path[i][2] = path[i + 1][0], path[i + 1][1], path[i + 1][2]
-    return path[:-1]
-
-
-def _unwound_sum(path: list, k: int) -> float:
-    last = len(path) - 1
-    zero, one = path[k][1], path[k][2]
-    carry, total = path[last][3], 0.0
-    for i in range(last - 1, -1, -1):
-        if one != 0:
-            part = carry * (last + 1) / ((i + 1) * one)
-            total += part
-            carry = path[i][3] - part * zero * (last - i) / (last + 1)
-        else:
-            total += path[i][3] * (last + 1) / (zero * (last - i))
-    return total
-
-
-def tree_shap(tree: Tree, x: np.ndarray, phi: np.ndarray) -> None:
-    """Add the tree's exact Shapley contributions for row ``x`` (times its weight) to ``phi``."""
-    def walk(node: int, path: list, zero: float, one: float, feature: int) -> None:
-        path = _extend(path, zero, one, feature)
-        if tree.left[node] < 0:
-            for k in range(1, len(path)):
-                w = _unwound_sum(path, k)
-                phi[path[k][0]] += tree.weight * w * (path[k][2] - path[k][1]) * tree.value[node]
-            return
-        f = tree.feature[node]
-        left, right = tree.left[node], tree.right[node]
-        hot, cold = (left, right) if x[f] <= tree.threshold[node] else (right, left)
-        in_zero, in_one = 1.0, 1.0
-        seen = next((i for i in range(1, len(path)) if path[i][0] == f), None)
-        if seen is not None:
-            in_zero, in_one = path[seen][1], path[seen][2]
-            path = _unwind(path, seen)
-        cover = tree.cover[node]
-        walk(hot, path, in_zero * tree.cover[hot] / cover, in_one, f)
-        walk(cold, path, in_zero * tree.cover[cold] / cover, 0.0, f)
-
-    walk(0, [], 1.0, 1.0, -1)
+class LeafPaths:
+    """Every leaf of an ensemble as the ranges that its path allows for each feature on it.
+
+    ``low < x <= high`` holds for rows that the path lets through, and ``share`` is the part of the
+    training rows that it lets through where the feature is unknown. Paths are padded to one width
+    with ranges that let every row through.
+    """
+
+    def __init__(self, trees: list[Tree]):
+        paths, values = [], []
+        for tree in trees:
+            open_nodes = [(0, {})]
+            while open_nodes:
+                node, path = open_nodes.pop()
+                if tree.left[node] < 0:
+                    paths.append(path)
+                    values.append(tree.weight * tree.value[node])
+                    continue
+                feature, cut = int(tree.feature[node]), tree.threshold[node]
+                low, high, share = path.get(feature, (-np.inf, np.inf, 1.0))
+                for child, limits in ((tree.left[node], (low, min(high, cut))), (tree.right[node], (max(low, cut), high))):
+                    open_nodes.append((child, path | {feature: (*limits, share * tree.cover[child] / tree.cover[node])}))
+        shape = len(paths), max(map(len, paths), default=0) or 1
+        self.feature = np.zeros(shape, int)
+        self.low, self.high, self.share = np.full(shape, -np.inf), np.full(shape, np.inf), np.ones(shape)
+        for i, path in enumerate(paths):
+            for j, (feature, (low, high, share)) in enumerate(path.items()):
+                self.feature[i, j], self.low[i, j], self.high[i, j], self.share[i, j] = feature, low, high, share
+        self.value = np.array(values)
+        self.expected = float((self.value * self.share.prod(axis=1)).sum())
+
+    def contributions(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Exact Shapley values (rows by features) and the margin of every row of ``x``.
+
+        A feature's Shapley value is its mean effect when the others are known with chance t, over
+        all t from 0 to 1. For one leaf that is a polynomial in t of a degree below the path's
+        length, so Gauss-Legendre quadrature integrates it exactly.
+        """
+        width = self.feature.shape[1]
+        nodes, weights = np.polynomial.legendre.leggauss(width // 2 + 1)
+        phi, margin = np.zeros(x.shape), np.zeros(len(x))
+        rows = max(CELLS // (LEAVES * width), 1)
+        for first in range(0, len(self.value), LEAVES):
+            leaves = slice(first, first + LEAVES)
+            feature, share, value = self.feature[leaves], self.share[leaves], self.value[leaves]
+            to_feature = np.eye(x.shape[1])[feature.ravel()]
+            for start in range(0, len(x), rows):
+                part = slice(start, start + rows)
+                seen = x[part][:, feature]
+                # A missing value fails every comparison, which sends it to the right.
+                passes = ~(seen <= self.low[leaves]) & ((seen <= self.high[leaves]) | np.isinf(self.high[leaves]))
+                others = np.zeros(passes.shape)
+                for t, weight in zip((nodes + 1) / 2, weights / 2):
+                    chance = share * (1 - t) + passes * t
+                    others += weight * chance.prod(axis=2, keepdims=True) / chance
+                effect = (passes - share) * others * value[:, None]
+                phi[part] += effect.reshape(len(effect), -1) @ to_feature
+                margin[part] += passes.all(axis=2) @ value
+        return phi, margin
 
 
 def explain(rows: DataFrame, trees: list[Tree], key: str = "customer_id",
             features: list[str] = FEATURES) -> DataFrame:
     """Per row: contribution of each feature to the margin, the expected value and the margin."""
-    spark = rows.sparkSession
-    shared = spark.sparkContext.broadcast(trees)
-    base = float(sum(t.weight * t.expected() for t in trees))
+    shared = rows.sparkSession.sparkContext.broadcast(LeafPaths(trees))
     schema = f"{key} string, " + ", ".join(f"{f} double" for f in features) + ", expected double, margin double"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = shared.value
+        paths = shared.value
         for pdf in batches:
-            xs = pdf[features].to_numpy(dtype=float)
-            out = np.zeros((len(pdf), len(features)))
-            margins = np.zeros(len(pdf))
-            for r in range(len(pdf)):
-                for t in model:
-                    tree_shap(t, xs[r], out[r])
-                    margins[r] += t.weight * t.predict(xs[r])
-            frame = pd.DataFrame(out, columns=features)
+            phi, margin = paths.contributions(pdf[features].to_numpy(dtype=float))
+            frame = pd.DataFrame(phi, columns=features)
             frame.insert(0, key, pdf[key].to_numpy())
-            frame["expected"] = base
-            frame["margin"] = margins
-            yield frame
+            yield frame.assign(expected=paths.expected, margin=margin)
 
     cols = [F.col(key)] + [F.col(f).cast("double") for f in features]
     return rows.select(*cols).mapInPandas(run, schema)

@@ -47,13 +47,23 @@ def _brute_force(trees, x, m):
     return phi
 
 
-def test_tree_shap_equals_brute_force_shapley(small_model):
+def test_contributions_equal_brute_force_shapley(small_model):
     _, trees, _ = small_model
-    for x in [np.array([1.0, 0.0, 2.0]), np.array([6.0, 4.0, 0.0]), np.array([3.5, 2.0, 3.0])]:
-        phi = np.zeros(3)
-        for t in trees:
-            shap.tree_shap(t, x, phi)
-        assert np.allclose(phi, _brute_force(trees, x, 3), atol=1e-9)
+    rows = np.array([[1.0, 0.0, 2.0], [6.0, 4.0, 0.0], [3.5, 2.0, 3.0], [np.nan, 4.0, 1.0]])
+    phi, _ = shap.LeafPaths(trees).contributions(rows)
+    for x, found in zip(rows, phi):
+        assert np.allclose(found, _brute_force(trees, x, 3), atol=1e-9)
+
+
+def test_contributions_do_not_depend_on_the_blocks(small_model, monkeypatch):
+    _, trees, _ = small_model
+    rows = np.random.default_rng(3).uniform(0, 7, (50, 3))
+    paths = shap.LeafPaths(trees)
+    whole = paths.contributions(rows)
+    monkeypatch.setattr(shap, "LEAVES", 3)
+    monkeypatch.setattr(shap, "CELLS", 40)
+    for found, wanted in zip(paths.contributions(rows), whole):
+        assert np.allclose(found, wanted, atol=1e-12)
 
 
 def test_contributions_add_up_to_margin(spark, small_model):

@@ -64,45 +64,69 @@ def expand_targets(turns: DataFrame, conv_col: str = "conv_id", turn_col: str =
     )
 
 
+def _conversations(segments: DataFrame) -> DataFrame:
+    """One row per conversation: its turns in order and the stream that they make."""
+    turn = F.struct("position", "segment", "context_chars", "example", "loss_start", "loss_chars")
+    return segments.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns")).withColumn(
+        "stream", F.array_join(F.transform("turns", lambda t: t.segment), ""))
+
+
+def _examples(conversations: DataFrame, *kept: str) -> DataFrame:
+    """A row for each assistant turn with all text up to its end, and where its reply lies.
+
+    Examples are cut from the stream one by one, so the repeated contexts of a long
+    conversation never stand in memory together. Without assistant turns, one row has nulls.
+    """
+    targets = F.transform(F.filter("turns", lambda t: t.example.isNotNull()), lambda t: F.struct(
+        t.example.alias("example"), t.context_chars.cast("int").alias("context_chars"),
+        (t.context_chars + t.loss_start).cast("int").alias("loss_start"), t.loss_chars.cast("int").alias("loss_chars"),
+        (t.context_chars + F.length(t.segment)).cast("int").alias("chars"),
+    ))
+    rows = conversations.select("conv_id", "stream", *kept, F.explode_outer(targets).alias("target"))
+    return rows.select("conv_id", *kept, "target.*", F.col("stream").substr(F.lit(1), F.col("target.chars")).alias("text"))
+
+
+def _reply() -> Column:
+    return F.col("text").substr(F.col("loss_start") + 1, F.col("loss_chars"))
+
+
 def render_examples(segments: DataFrame) -> DataFrame:
-    """Whole examples: conv_id, example, context, header, reply and end of turn as text.
+    """Whole examples: conv_id, example, context, header and reply as text.
 
-    Contexts repeat in every later example of the conversation, so use this on
-    conversations of ordinary length.
+    Contexts repeat in every later example of the conversation, so written output grows with
+    the square of a conversation's length.
     """
-    streams = segments.groupBy("conv_id").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("position", "segment"))), lambda x: x.segment), "").alias("stream")
-    )
-    return segments.filter("example is not null").join(streams, "conv_id").select(
+    return _examples(_conversations(segments)).filter("example is not null").select(
         "conv_id", "example",
-        F.substring("stream", F.lit(1), F.col("context_chars").cast("int")).alias("context"),
-        F.col("segment").substr(F.lit(1), F.col("loss_start").cast("int")).alias("header"),
-        F.col("segment").substr((F.col("loss_start") + 1).cast("int"), F.col("loss_chars").cast("int")).alias("reply"),
+        F.col("text").substr(F.lit(1), F.col("context_chars")).alias("context"),
+        F.col("text").substr(F.col("context_chars") + 1, F.col("loss_start") - F.col("context_chars")).alias("header"),
+        _reply().alias("reply"),
     )
 
 
-def read_back(segments: DataFrame) -> DataFrame:
-    """Digests of each conversation's turns and trainable text, parsed from the formatted segments."""
-    inner = F.expr(f"substr(segment, {len(TURN_START) + 1}, length(segment) - {len(TURN_START + TURN_END) + 1})")
+def _read_turn(segment: Column) -> Column:
+    """Role, text and a line feed after each, parsed from a formatted turn."""
+    inner = segment.substr(F.lit(len(TURN_START) + 1), F.length(segment) - len(TURN_START + TURN_END) - 1)
     role = F.substring_index(inner, "\n", 1)
-    loss = F.col("segment").substr((F.col("loss_start") + 1).cast("int"), F.col("loss_chars").cast("int"))
-    turns = segments.select(
-        "conv_id", "position", code_points(F.col("segment")).alias("chars"),
-        unescape(F.replace(role, F.lit("&#10;"), F.lit("\n"))).alias("role"),
-        unescape(inner.substr(F.length(role) + 2, F.length(inner))).alias("text"),
-        unescape(loss).alias("loss"),
-    )
-    joined = turns.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("position", "role", "text", "loss"))).alias("turns"),
-        F.sum("chars").alias("formatted_chars"),
-    ).withColumn("loss", F.array_join(F.transform("turns", lambda t: t.loss), ""))
-    return joined.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), ""), 256).alias("turns_sha256"),
-        code_points(F.col("loss")).alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
+    text = inner.substr(F.length(role) + 2, F.length(inner))
+    return F.concat(unescape(F.replace(role, F.lit("&#10;"), F.lit("\n"))), F.lit("\n"), unescape(text), F.lit("\n"))
+
+
+def read_back(segments: DataFrame) -> DataFrame:
+    """Digests of each conversation's turns, and of the trainable text of its expanded examples."""
+    conversations = _conversations(segments).withColumns({
+        "n_turns": F.size("turns").cast("long"),
+        "turns_sha256": F.sha2(F.array_join(F.transform("turns", lambda t: _read_turn(t.segment)), ""), 256),
+        "formatted_chars": code_points(F.col("stream")),
+    })
+    facts = "n_turns", "turns_sha256", "formatted_chars"
+    replies = _examples(conversations, *facts).select("conv_id", *facts, "example", unescape(_reply()).alias("reply"))
+    return replies.groupBy("conv_id").agg(
+        *[F.first(name).alias(name) for name in facts],
+        F.sort_array(F.collect_list(F.struct("example", F.coalesce("reply", F.lit("")).alias("reply")))).alias("replies"),
+    ).withColumn("loss", F.array_join(F.transform("replies", lambda r: r.reply), "")).select(
+        "conv_id", "n_turns", "turns_sha256", code_points(F.col("loss")).alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars",
     )
 
 

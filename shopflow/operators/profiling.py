@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,13 +42,25 @@ def table_overview(tables: dict[str, DataFrame]) -> DataFrame:
     ])
 
 
+def _short_form(df: DataFrame, column: str) -> Column:
+    """The column, with texts and bytes over 16 bytes as their 128-bit digest."""
+    value = F.col(column)
+    if not isinstance(df.schema[column].dataType, (T.StringType, T.BinaryType)):
+        return value
+    data = value.cast("binary")
+    return F.when(F.octet_length(data) > 16, F.unhex(F.md5(data))).otherwise(data)
+
+
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table and column: simple type, null percent (1 place) and exact distinct non-null values."""
+    """Per table and column: simple type, null percent (1 place) and exact distinct non-null values.
+
+    Long texts and images are counted by digest, so that only short values are shuffled.
+    """
     frames = []
     for name, df in tables.items():
         aggs = [F.count(F.lit(1)).alias("_rows")]
         for i, c in enumerate(df.columns):
-            aggs += [F.count(F.col(c)).alias(f"n{i}"), F.countDistinct(F.col(c)).alias(f"d{i}")]
+            aggs += [F.count_if(F.col(c).isNotNull()).alias(f"n{i}"), F.countDistinct(_short_form(df, c)).alias(f"d{i}")]
         wide = df.agg(*aggs)
         cells = F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.lit(simple_type(df.schema[c].dataType)).alias("data_type"),

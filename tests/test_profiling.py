@@ -77,3 +77,11 @@ def test_equal_amounts_have_no_correlation(spark):
 
     orders = spark.createDataFrame([("a", 33.33), ("a", 33.33), ("b", 33.33)], "customer_id string, total_amount double")
     assert repeat_correlation(orders).first().correlation is None
+
+
+def test_column_profile_tells_long_values_apart(spark):
+    # made-up values that differ at their ends only
+    texts = ["", "a" * 16, "a" * 17, "a" * 5000 + "b", "a" * 5000 + "c", "a" * 5000 + "c", None]
+    table = spark.createDataFrame([(t, None if t is None else t.encode(), i % 2) for i, t in enumerate(texts)], "text string, data binary, n int")
+    found = {r.column_name: (r.null_pct, r.distinct_values) for r in ops.column_profile({"t": table}).collect()}
+    assert found == {"text": (14.3, 5), "data": (14.3, 5), "n": (0.0, 2)}

@@ -15,11 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.expressions import let, plain, read_documents
+from shopflow.llm.spans import find_all, replace_spans
 from shopflow.sources.landing import new_workspace
 
-# Marks put around matches; texts that hold them are scanned with another control character instead.
-EDGE, VALUE, STAND_IN = "\x01", "\x02", "\x03"
-
 FINDINGS = "array<struct<start:int,end:int,place:int,kind:string>>"
 
 
@@ -56,25 +54,14 @@ RULES = (
 
 def _find(text: Column, rule: Rule, place: int) -> Column:
     """Matches of one rule in order, from left to right without overlap; positions in code points."""
-    marked = F.regexp_replace(text, F.lit(rule.pattern), F.lit(f"{EDGE}$0{VALUE}${rule.value}{EDGE}"))
-
-    def read(pieces: Column) -> Column:
-        # Pieces alternate: text between matches, then match and value.
-        start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("match"), F.expr(f"cast(array() as {FINDINGS})").alias("found"))
-
-        def step(state: Column, piece: Column) -> Column:
-            match = F.substring_index(piece, VALUE, 1)
-            end = state["at"] + F.length(match)
-            value = F.length(piece) - F.length(match) - 1
-            finding = F.array(F.struct(state["at"].alias("start"), end.alias("end"), F.lit(place).alias("place"), F.lit(rule.kind).alias("kind")))
-            return F.struct(
-                end.alias("at"), (~state["match"]).alias("match"),
-                F.when(state["match"] & (value >= rule.min_chars), F.concat(state["found"], finding)).otherwise(state["found"]).alias("found"),
-            )
 
-        return F.aggregate(pieces, start, step, lambda state: state["found"])
+    def describe(match: Column, before: Column, after: Column, start: Column, end: Column) -> Column:
+        value = F.length(F.regexp_extract(match, rule.pattern, rule.value)) if rule.value else end - start
+        return F.struct(start.alias("start"), end.alias("end"), F.lit(place).alias("place"), F.lit(rule.kind).alias("kind"), value.alias("chars"))
 
-    return let(marked, lambda m: F.when(F.contains(m, F.lit(EDGE)), read(F.split(m, EDGE))).otherwise(F.expr(f"cast(array() as {FINDINGS})")))
+    nothing = F.expr("cast(array() as array<struct<start:int,end:int,place:int,kind:string,chars:int>>)")
+    counted = F.filter(find_all(text, rule.pattern, nothing, describe), lambda f: f["chars"] >= rule.min_chars)
+    return F.transform(counted, lambda f: f.dropFields("chars"))
 
 
 def content_address(text: Column) -> Column:
@@ -94,8 +81,9 @@ def update_ledger(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
                   id_col: str = "doc_id", text_col: str = "text") -> None:
     """Scan what no rule version in the ledger has read yet and append it.
 
-    Null texts are empty. A run that stops before its append is repeated in full; one that
-    stops after it finds nothing new.
+    Null texts are empty, rows with a null id are scanned like any other, and equal texts are
+    read once. A run that stops before its append is repeated in full; one that stops after it
+    finds nothing new.
     """
     spark = versions.sparkSession
     docs = plain(versions, id=id_col, text=text_col).withColumn("content", content_address(F.col("text")))
@@ -107,48 +95,45 @@ def update_ledger(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
         .withColumn("todo", F.array_except(wanted, F.coalesce("done", F.expr("cast(array() as array<string>)"))))
         .filter(F.size("todo") > 0).select("id", "content", "todo")
     )
-    text = F.translate(F.coalesce("text", F.lit("")), EDGE + VALUE, STAND_IN * 2)
     nothing = F.expr(f"cast(array() as {FINDINGS})")
-    found = [F.when(F.array_contains("todo", r.key), _find(F.col("clean"), r, i)).otherwise(nothing) for i, r in enumerate(rules)]
-    scanned = docs.join(pending.hint("shuffle_hash"), ["id", "content"]).withColumn("clean", text)
+    found = [F.when(F.array_contains("todo", r.key), _find(F.coalesce("text", F.lit("")), r, i)).otherwise(nothing) for i, r in enumerate(rules)]
+    held = pending.select(F.col("id").alias("holder"), F.col("content").alias("wanted"), "todo").hint("shuffle_hash")
+    scanned = docs.join(held, F.col("id").eqNullSafe(F.col("holder")) & (F.col("content") == F.col("wanted")))
     scanned.select("content", F.col("todo").alias("rules"), F.sort_array(F.concat(*found)).alias("findings")).write.mode("append").parquet(ledger)
 
 
-def with_findings(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
-    """The given rows with their ``findings`` by start; an empty array if there are none."""
+def with_findings(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, text_col: str = "text",
+                  column: str = "findings") -> DataFrame:
+    """The given rows with their findings by start in ``column``; an empty array if there are none.
+
+    A column of that name in the input is replaced; all others stay.
+    """
     current = {r.kind: r.key for r in rules}
     valid = reduce(lambda a, b: a | b, [F.array_contains("rules", k) & (F.col("f.kind") == kind) for kind, k in current.items()])
     found = (
         read_ledger(versions.sparkSession, ledger).filter(F.size("findings") > 0)
         .select(F.col("content").alias("__content"), "rules", F.explode("findings").alias("f")).filter(valid)
-        .groupBy("__content").agg(F.sort_array(F.collect_set("f")).alias("findings"))
+        .groupBy("__content").agg(F.sort_array(F.collect_set("f")).alias("__found"))
     )
-    rows = versions.drop("findings").withColumn("__content", content_address(F.col(f"`{text_col}`")))
-    return rows.join(found, "__content", "left").drop("__content").withColumn("findings", F.coalesce("findings", F.expr(f"cast(array() as {FINDINGS})")))
+    rows = versions.withColumn("__content", content_address(F.col(f"`{text_col}`"))).join(found, "__content", "left")
+    return rows.withColumn(column, F.coalesce("__found", F.expr(f"cast(array() as {FINDINGS})"))).drop("__content", "__found")
 
 
 def redact(text: Column, findings: Column, mark: str = "[secret]") -> Column:
     """The text with every found span, or run of overlapping spans, replaced by ``mark``."""
-    pieces = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-
-    def step(state: Column, f: Column) -> Column:
-        fresh = f["start"] >= state["at"]
-        between = F.substring(text, state["at"] + 1, f["start"] - state["at"])
-        return F.struct(
-            F.when(fresh, F.concat(state["out"], between, F.lit(mark))).otherwise(state["out"]).alias("out"),
-            F.greatest(state["at"], f["end"]).alias("at"),
-        )
-
-    return F.when(F.size(findings) == 0, text).otherwise(F.aggregate(
-        findings, pieces, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
-    ))
+    spans = F.transform(findings, lambda f: F.struct(f["start"].alias("start"), f["end"].alias("end"), F.lit(mark).alias("mark")))
+    return let(spans, lambda s: replace_spans(text, s, one_mark=True))
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The documents with every secret in their texts replaced; null texts stay null."""
+    """The documents with every secret in their texts replaced and all their columns.
+
+    Null texts stay null; repeated rows and rows with a null id are redacted like any other.
+    """
     ledger = new_workspace(docs.sparkSession, "secret-ledger")
     update_ledger(docs, ledger, text_col=text_col)
-    return with_findings(docs, ledger, text_col=text_col).withColumn(text_col, redact(F.col(f"`{text_col}`"), F.col("findings"))).drop("findings")
+    found = with_findings(docs, ledger, text_col=text_col, column="__secrets")
+    return found.withColumn(text_col, redact(F.col(f"`{text_col}`"), F.col("__secrets"))).select(*[f"`{c}`" for c in docs.columns])
 
 
 def _listing(findings: Column) -> Column:

@@ -48,10 +48,11 @@ def find_all(text: Column, pattern: str, empty: Column, describe: Callable[[Colu
     return let(marked, lambda m: F.when(F.contains(m, F.lit(EDGE)), read(F.split(m, EDGE))).otherwise(empty))
 
 
-def replace_spans(text: Column, spans: Column) -> Column:
+def replace_spans(text: Column, spans: Column, one_mark: bool = False) -> Column:
     """The text with each span (``start``, ``end``, ``mark``) replaced by its mark.
 
-    Spans come by start; where several overlap, the marks follow each other and nothing between them is kept.
+    Spans come by start; where several overlap, nothing between them is kept and their marks follow
+    each other, or with ``one_mark`` only the first one's stands.
     """
 
     def in_block(block: Column, start: Column, reach: Column) -> Column:
@@ -59,9 +60,10 @@ def replace_spans(text: Column, spans: Column) -> Column:
         part = F.substring(text, start + 1, reach - start)
 
         def step(state: Column, span: Column) -> Column:
+            mark = F.when(span["start"] >= state["at"], span["mark"]).otherwise("") if one_mark else span["mark"]
             between = F.substring(state["part"], state["at"] - start + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
             return F.struct(state["part"].alias("part"), F.greatest(state["at"], span["end"]).alias("at"),
-                            F.concat(state["out"], F.array(between, span["mark"])).alias("out"))
+                            F.concat(state["out"], F.array(between, mark)).alias("out"))
 
         first = F.struct(part.alias("part"), start.alias("at"), F.expr("cast(array() as array<string>)").alias("out"))
         return F.aggregate(block, first, step, lambda state: F.array_join(state["out"], ""))

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -60,6 +62,35 @@ def test_redaction_hides_whole_private_keys(spark):
     assert {r.doc_id: r.text for r in secrets.redact_secrets(rows).collect()} == dict(enumerate(texts.values()))
 
 
+def test_secrets_equal_a_plain_scan(spark):
+    # Made up: random runs of pieces from which assignments, keys and hexadecimal text can form, on rows that repeat or lack an id.
+    pieces = ["token", "Secret", "api_key", "\"", " ", "=", ": ", "abcdefgh", "x1", "AKIA", "ABCDEFGHIJKL", "0123456789abcdef", "é", "\n", "\x01", "\x02"]
+    rng = np.random.default_rng(4)
+    texts = ["".join(rng.choice(pieces, rng.integers(0, 60))) for _ in range(300)] + ["".join(rng.choice(pieces, 40_000))]
+    rows = [(i if i % 3 else None, text, i) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows + rows[:20], "doc_id long, text string, findings long")
+    rules = secrets.RULES[:3]
+
+    def spans(text):
+        found = [(m.start(), m.end(), place, rule.kind) for place, rule in enumerate(rules)
+                 for m in re.finditer(rule.pattern, text) if len(m[rule.value]) >= rule.min_chars]
+        return sorted(found)
+
+    def hidden(text):
+        out, at = [], 0
+        for start, end, *_ in spans(text):
+            out += [text[at:start], "[secret]"] if start >= at else []
+            at = max(at, end)
+        return "".join(out) + text[at:]
+
+    ledger = new_workspace(spark, "test-ledger")
+    secrets.update_ledger(docs, ledger, rules)
+    found = secrets.with_findings(docs, ledger, rules, column="found").collect()
+    assert len(found) == len(texts) + 20 and all([tuple(f) for f in r.found] == spans(r.text) for r in found)
+    clean = secrets.redact_secrets(docs)
+    assert clean.columns == docs.columns and {r.findings: r.text for r in clean.collect()} == {i: hidden(t) for i, t in enumerate(texts)}
+
+
 def test_likeness_tells_edits_from_other_texts(docs, texts):
     rows = fingerprints.fingerprint_texts(docs, fingerprints.lexicon(docs, max_share=0.5))
     prints = {r.doc_id: r.text for r in rows.collect()}

@@ -2,11 +2,14 @@
 
 Every document is parsed against all documents with a smaller id. The index
 holds reference blocks: runs of 50-word windows around one anchor, each named by its
-content and kept with the first document that has it. Blocks that an earlier
-document holds whole join into factors. Where a factor ends, the document and
-its references share an anchor and then part; there each window is looked up on
-its own, so a factor reaches exactly as far as its reference does. Words in
-factors of 50 words or more are removed.
+content and kept with the first document that has it. A block that an earlier
+document holds whole is one factor. Blocks that share an anchor with earlier ones
+but differ are parsed greedily: a factor follows its reference for as long as both
+agree, and where it ends, the next reference is looked up. Neighbouring factors
+join; words in factors of 50 words or more are removed.
+
+For an anchor with more than ``CROWD`` different blocks, which one task could not
+hold, every window is looked up by itself in a shuffled index, with the same result.
 """
 
 from __future__ import annotations
@@ -53,14 +56,39 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _factors(known: np.ndarray, owner: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Block, first and end word of each stretch of neighbouring windows that the index knows."""
-    at = np.flatnonzero(known)
-    if not len(at):
-        return at, at, at
-    fresh = np.flatnonzero(np.r_[True, (np.diff(at) > 1) | (np.diff(owner[at]) > 0)])
-    last = np.r_[fresh[1:], len(at)] - 1
-    return owner[at[fresh]], place[at[fresh]], place[at[last]] + WINDOW
+def greedy_factors(hashes: np.ndarray, counts: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Parse blocks against each other: block, first and end word of every factor.
+
+    ``hashes`` are the windows of all blocks, one after the other; ``counts`` and ``document``
+    have one entry per block. A factor starts at a window that an earlier document has. It
+    follows the earliest such document word by word for as long as both agree, and the next
+    factor is looked up where it ends. All blocks take their next step together.
+    """
+    end = np.cumsum(counts)
+    owner = np.repeat(np.arange(len(counts)), counts)
+    order = np.lexsort((document[owner], hashes))
+    new = np.r_[True, np.diff(hashes[order]) != 0]
+    reference = np.empty(len(order), np.int64)  # the same window in the earliest document
+    reference[order] = order[new][np.cumsum(new) - 1]
+    # From each place, the next one where a factor can start.
+    can_start = np.where(document[owner[reference]] < document[owner], np.arange(len(hashes)), len(hashes))
+    following = np.minimum.accumulate(np.r_[can_start, len(hashes)][::-1])[::-1]
+    steps = np.arange(counts.max(initial=0))
+    block = np.flatnonzero(counts)
+    at, factors = (end - counts)[block], [(end[:0],) * 3]
+    while len(at):
+        at = following[at]
+        inside = at < end[block]
+        at, block = at[inside], block[inside]
+        source = reference[at]
+        room = np.minimum(end[block] - at, end[owner[source]] - source)[:, None]
+        ahead = np.minimum(steps, room - 1)
+        agree = (hashes[at[:, None] + ahead] == hashes[source[:, None] + ahead]) & (steps < room)
+        length = np.minimum.accumulate(agree, axis=1).sum(axis=1)
+        factors.append((block, at - (end - counts)[block], length))
+        at = at + length
+    block, begin, length = (np.concatenate(column) for column in zip(*factors))
+    return block, begin, begin + length - 1 + WINDOW
 
 
 def _parse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,14 +97,7 @@ def _parse_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     def parse(rows: list[tuple]) -> pa.RecordBatch:
         core, content, first, windows = zip(*rows)
         counts = np.array([len(w) // 8 for w in windows])
-        owner = np.repeat(np.arange(len(rows)), counts)
-        place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-        hashes, document = np.frombuffer(b"".join(windows), np.uint64), np.array(first, np.int64)[owner]
-        order = np.lexsort((document, hashes))
-        new = np.r_[True, np.diff(hashes[order]) != 0]
-        earliest = np.empty(len(order), np.int64)
-        earliest[order] = document[order][new][np.cumsum(new) - 1]
-        block, begin, end = _factors(earliest < document, owner, place)
+        block, begin, end = greedy_factors(np.frombuffer(b"".join(windows), np.uint64), counts, np.array(first, np.int64))
         return pa.RecordBatch.from_arrays([
             pa.array(np.array(core, np.int64)[block]), pa.array(np.array(content, np.int64)[block]),
             pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32)),

@@ -44,6 +44,27 @@ def test_factored_words_equal_brute_force(docs, texts, crowd, monkeypatch):
     assert found == {i: b" ".join(kept) for i, kept in enumerate(expected)}
 
 
+def test_greedy_factors_equal_a_plain_parse():
+    # Made up: short blocks over few different windows, so that references part and meet again.
+    rng = np.random.default_rng(7)
+    for _ in range(200):
+        counts, document = rng.integers(0, 9, 12), rng.permutation(12)
+        blocks = [rng.integers(0, 6, n).tolist() for n in counts]
+        expected = []
+        for block, mine in enumerate(blocks):
+            at = 0
+            while at < len(mine):
+                held = [(document[o], i, o) for o, other in enumerate(blocks) for i, w in enumerate(other) if w == mine[at]]
+                owner, i, other = min(held)
+                n = 0
+                while owner < document[block] and at + n < len(mine) and blocks[other][i + n:i + n + 1] == [mine[at + n]]:
+                    n += 1
+                expected += [(block, at, at + n - 1 + factors.WINDOW)] if n else []
+                at += max(n, 1)
+        hashes = np.array([w for block in blocks for w in block], np.uint64)
+        assert sorted(zip(*[c.tolist() for c in factors.greedy_factors(hashes, counts, document)])) == expected
+
+
 def test_removing_repeats_keeps_columns_and_rows(docs, no_docs):
     assert suffixes.remove_repeats(docs).columns == docs.columns
     twice = docs.union(docs)

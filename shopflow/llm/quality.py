@@ -24,7 +24,6 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 INITIAL_TRUST = 0.9  # first guess that a document with a bad vote is bad, or one without is good
-ANCHOR = 0.5  # share of that guess in every later estimate; keeps the classes from changing their meaning
 
 
 def _repeated_word_count(w: Column) -> Column:
@@ -121,11 +120,14 @@ class QualityModel:
 def fit_rules(vote_counts: dict[tuple[int, ...], int], rounds: int = 50) -> QualityModel:
     """Expectation-maximisation over counts of vote patterns (at most 3 ** rules of them).
 
-    Abstaining is no evidence. Without documents, every posterior is one half.
+    Abstaining is no evidence. A first guess sets where the search starts; after that only the
+    votes count. What keeps the classes from changing their meaning is that a bad vote never
+    speaks for a document, nor a good one against it: a rule that would is ignored. Without
+    documents, every posterior is one half.
     """
     rules = len(next(iter(vote_counts), ()))
-    first = {p: 1 - INITIAL_TRUST if -1 in p else INITIAL_TRUST for p in vote_counts}
-    good, model = first, QualityModel(0.0, [])
+    good = {p: 1 - INITIAL_TRUST if -1 in p else INITIAL_TRUST for p in vote_counts}
+    model = QualityModel(0.0, [])
     for _ in range(rounds if vote_counts else 0):
         mass = sum(n * good[p] for p, n in vote_counts.items())
         weights = []
@@ -134,9 +136,9 @@ def fit_rules(vote_counts: dict[tuple[int, ...], int], rounds: int = 50) -> Qual
             seen = {(c, v): 1 + sum(n * (good[p] if c else 1 - good[p]) for p, n in vote_counts.items() if p[rule] == v)
                     for c in (0, 1) for v in (-1, 1)}
             share = {c: seen[c, -1] / (seen[c, -1] + seen[c, 1]) for c in (0, 1)}
-            weights.append((log(share[1] / share[0]), log((1 - share[1]) / (1 - share[0]))))
+            weights.append((min(log(share[1] / share[0]), 0.0), max(log((1 - share[1]) / (1 - share[0])), 0.0)))
         model = QualityModel(log((mass + 1) / (sum(vote_counts.values()) - mass + 1)), weights)
-        good = {p: ANCHOR * first[p] + (1 - ANCHOR) * model.of(p) for p in vote_counts}
+        good = {p: model.of(p) for p in vote_counts}
     return model
 
 

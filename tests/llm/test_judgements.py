@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -21,6 +22,19 @@ def test_rules_that_agree_outweigh_one_odd_vote():
     assert quality.fit_rules({}).prior == 0
 
 
+def test_estimated_trust_beats_rejecting_every_bad_vote():
+    # Made up: 20,000 documents whose quality is known, and five rules that err and abstain at different rates.
+    rng = np.random.default_rng(8)
+    good = rng.random(20_000) < 0.8
+    wrong, silent = np.array([0.02, 0.05, 0.1, 0.2, 0.3]), np.array([0.1, 0.3, 0.1, 0.5, 0.2])
+    votes = np.where(good[:, None] ^ (rng.random((len(good), 5)) < wrong), 1, -1) * (rng.random((len(good), 5)) >= silent)
+    patterns = [tuple(v) for v in votes.tolist()]
+    model = quality.fit_rules(Counter(patterns[:10_000]))
+    held_out = list(zip(patterns[10_000:], good[10_000:]))
+    assert np.mean([(model.of(p) >= 0.5) == g for p, g in held_out]) > 0.97 > 0.8 > np.mean([(-1 not in p) == g for p, g in held_out])
+    assert [bad for bad, _ in model.weights] == sorted(bad for bad, _ in model.weights)
+
+
 def test_good_documents_keep_their_columns(docs, no_docs):
     kept = quality.keep_good(docs)
     assert kept.columns == docs.columns and {5, 6, 7, 13} <= {r.doc_id for r in kept.collect()}

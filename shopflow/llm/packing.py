@@ -25,8 +25,7 @@ from shopflow.llm.repeats import store
 
 SEQUENCE = 4096
 END_OF_TEXT = 2
-GROUP_PIECES = 40_000  # pieces packed together in one task
-GROUP_TOKENS = 1 << 24  # tokens packed together in one task, which holds their ids
+GROUP_PIECES = 40_000  # pieces packed together in one task, which holds their lengths
 CASE_MATTERS = b"<|", b"\xcc", b"\xcd"  # special tokens; first bytes of the combining marks U+0300 to U+036F
 CLOSING_MARKS = b".,;:!?#$*%&|<>)\"'"
 REMEMBERED = 400_000  # tokenized words that a task keeps for later texts
@@ -94,22 +93,23 @@ def place_pieces(lengths: np.ndarray, capacity: int = SEQUENCE) -> tuple[np.ndar
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
+    """Add ``sequence_id`` and ``offset`` to stored pieces with a ``length`` of 1 to ``capacity``.
 
-    Pieces are dealt at random into groups that fit a task, and each group is packed by
-    itself; at most a few bins of a group stay partly filled. ``pieces`` is read twice.
+    ``piece`` numbers the pieces and is dropped. They are dealt at random into groups, and each
+    group is packed by itself; at most a few bins of a group stay partly filled. Only lengths
+    are grouped: the pieces' other columns, such as their ids, meet their places in a join.
     """
-    n, tokens = pieces.agg(F.count(F.lit(1)), F.sum("length")).first()
-    groups = max(-(-n // GROUP_PIECES), -(-(tokens or 0) // GROUP_TOKENS), 1)
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    groups = max(-(-pieces.count() // GROUP_PIECES), 1)
 
     def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("piece")  # a task that runs again places its pieces alike
         bins, offset = place_pieces(rows["length"].to_numpy(), capacity)
-        placed = rows.drop_columns("packing_group")
-        return placed.append_column("sequence_id", pa.array((key[0].as_py() << 32) + bins)).append_column("offset", pa.array(offset))
+        return pa.table({"piece": rows["piece"], "sequence_id": (key[0].as_py() << 32) + bins, "offset": offset})
 
-    group = F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).alias("packing_group")
-    return pieces.select("*", group).groupBy("packing_group").applyInArrow(pack, schema)
+    group = F.pmod(F.xxhash64("piece"), F.lit(groups)).alias("packing_group")
+    lengths = pieces.select("piece", "length", group).groupBy("packing_group")
+    places = lengths.applyInArrow(pack, "piece long, sequence_id long, offset long")
+    return pieces.join(places.hint("shuffle_hash"), "piece").drop("piece")
 
 
 def _words(text: str) -> list[bytes]:
@@ -211,7 +211,8 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE) -> DataFrame:
     """Tokenize documents and place every piece, with its ``ids``, in a sequence."""
-    return pack_pieces(store(cut_documents(docs, tokenizer_file, capacity), "token-pieces"), capacity).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = cut_documents(docs, tokenizer_file, capacity).withColumn("piece", F.monotonically_increasing_id())
+    return pack_pieces(store(pieces, "token-pieces"), capacity).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_documents(spark: SparkSession, root: str, vocabulary_dir: str | None = None) -> DataFrame:

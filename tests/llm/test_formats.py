@@ -69,6 +69,14 @@ def test_packed_sequences_hold_the_tokens_of_each_document(docs, texts):
         assert packed.tolist() == [*library.encode(texts[doc_id] or "", add_special_tokens=False).ids, packing.END_OF_TEXT]
 
 
+def test_documents_of_one_id_are_packed_in_several_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 50)
+    copies = spark.range(400).select(F.lit(7).alias("doc_id"), F.lit("a few words").alias("text"))
+    pieces = packing.pack_documents(copies, os.path.join(VOCABULARIES, "word_bpe_49k.json")).toPandas()
+    assert len(pieces) == 400 and not pieces.duplicated(["sequence_id", "offset"]).any()
+    assert (pieces.sequence_id // 2**32).nunique() == 8
+
+
 def test_words_get_the_ids_of_the_library():
     file = os.path.join(VOCABULARIES, "word_bpe_49k.json")
     with open(file, encoding="utf-8") as definition:

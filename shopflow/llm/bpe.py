@@ -162,7 +162,8 @@ def encoder(spark: SparkSession, rank_file: str):
         ends = np.cumsum([0, *(len(p) // 4 for p in parts)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), "<i4")))
 
-    return encode
+    # Spark repeats a deterministic function inside each Python function of its result: decoding would encode again.
+    return encode.asNondeterministic()
 
 
 def decoder(spark: SparkSession, rank_file: str):

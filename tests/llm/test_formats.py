@@ -28,6 +28,13 @@ def test_tokens_equal_the_library_and_decode_to_the_text(docs, texts, no_docs):
     assert bpe.encode_documents(no_docs, file).count() == 0
 
 
+def test_decoding_does_not_encode_again(docs, capsys):
+    file = os.path.join(VOCABULARIES, "byte_bpe_50k.tiktoken")
+    encoded = bpe.encode_documents(docs, file)
+    encoded.select(F.size("tokens"), bpe.decoder(docs.sparkSession, file)("tokens")).explain()
+    assert capsys.readouterr().out.count("encode(text") == 1
+
+
 def test_bins_hold_every_piece_once():
     lengths = np.random.default_rng(0).integers(1, 41, 3000)  # small pieces leave little open
     bins, offset = packing.place_pieces(lengths, 100)

@@ -2,21 +2,23 @@
 
 A text is split by the vocabulary's pattern and each match is encoded on its
 own: the pair of neighbouring tokens with the lowest rank is merged, leftmost
-first, until no pair has a rank. A segment tree over the byte positions holds
-the lowest rank and its leftmost place at its root, and a merge updates only
-the paths above the two live neighbours and the position that goes. The trees of
-many matches lie side by side in one array, so one NumPy call advances all.
+first, until no pair has a rank. Short matches look through all their pairs for
+the lowest rank. For long ones a segment tree over the byte positions holds the
+lowest rank and its leftmost place at its root, and a merge updates only the
+paths above the two live neighbours and the position that goes. Many matches lie
+side by side in one array, so one NumPy call advances all.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +30,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 NEVER = np.int64(1) << 62  # stands for "this pair has no rank"
 PLACE_BITS = 32
 CELLS = 1 << 16  # tree leaves handled at once
+SHORT = 32  # bytes up to which looking through all pairs is faster than keeping a tree
 REMEMBERED = 300_000  # encoded matches that a task keeps for later texts
+SLICE = 1 << 21  # characters that a task encodes together
+DECODED_ROWS = 500  # texts that a task decodes together
 
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:
@@ -37,11 +42,10 @@ def parse_ranks(lines: bytes) -> dict[bytes, int]:
 
 
 class ByteBpe:
-    """Encoder and decoder for one vocabulary."""
+    """Encoder for one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.find = regex.compile(pattern).findall
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         pairs = {
@@ -50,6 +54,8 @@ class ByteBpe:
         }
         self.pair_keys = np.array(sorted(pairs), np.int64)
         self.pair_ranks = np.array([pairs[k] for k in self.pair_keys.tolist()], np.int64)
+        left, right = np.repeat(self.byte_ids, 256), np.tile(self.byte_ids, 256)
+        self.byte_pairs = self._rank(left, right, np.int64(0))
         self.known: dict[str, bytes] = {}
 
     def _rank(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -65,20 +71,24 @@ class ByteBpe:
         size = np.fromiter(map(len, pieces), np.int64, n)
         live = np.arange(width) < size[:, None]
         ids = np.full((n, width + 1), -1, np.int64)  # the last column stands for "no neighbour"
-        ids[:, :width][live] = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
+        data = np.zeros((n, width), np.int64)
+        data[live] = np.frombuffer(b"".join(pieces), np.uint8)
+        ids[:, :width][live] = self.byte_ids[data[live]]
         place = np.arange(width, dtype=np.int64)
         after = np.tile(place + 1, (n, 1))
         after[np.arange(n), size - 1] = width
         before = np.tile(place - 1, (n, 1))
         before[:, 0] = width
-        tree = np.empty((n, 2 * width), np.int64)
-        tree[:, width:] = self._rank(ids[:, :width], ids[:, 1:], place)
-        for k in range(width.bit_length() - 2, -1, -1):
+        tree = np.full((n, 2 * width), NEVER)
+        tree[:, width:-1] = np.where(live[:, 1:], self.byte_pairs[(data[:, :-1] << 8) | data[:, 1:]] | place[:-1], NEVER)
+        short = width <= SHORT
+        for k in range(-1 if short else width.bit_length() - 2, -1, -1):
             low = 1 << k
             tree[:, low:2 * low] = np.minimum(tree[:, 2 * low:4 * low:2], tree[:, 2 * low + 1:4 * low:2])
-        rows = np.flatnonzero(tree[:, 1] < NEVER)
+        rows = np.arange(n)
         while len(rows):
-            best = tree[rows, 1]
+            best = tree[rows, width:].min(1) if short else tree[rows, 1]
+            rows, best = rows[best < NEVER], best[best < NEVER]
             at = best & ((1 << PLACE_BITS) - 1)
             gone = after[rows, at]
             right, left = after[rows, gone], before[rows, at]
@@ -91,12 +101,11 @@ class ByteBpe:
             tree[rows, width + at] = self._rank(ids[rows, at], ids[rows, right], at)
             tree[rows[has_left], width + left[has_left]] = self._rank(
                 ids[rows[has_left], left[has_left]], ids[rows[has_left], at[has_left]], left[has_left])
-            for changed in (gone, at, np.where(has_left, left, at)):
+            for changed in () if short else (gone, at, np.where(has_left, left, at)):
                 node = (width + changed) >> 1
-                while node[0]:
+                while len(node) and node[0]:
                     tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
                     node >>= 1
-            rows = rows[tree[rows, 1] < NEVER]
         kept = ids[:, :width] >= 0
         out = ids[:, :width][kept].astype("<i4").tobytes()
         ends = 4 * np.cumsum(kept.sum(1))
@@ -121,16 +130,13 @@ class ByteBpe:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         matches = [self.find(text) for text in texts]
-        table = {piece: self.known.get(piece) for piece in set().union(*matches)}
-        new = self.encode_pieces([piece for piece, ids in table.items() if ids is None])
-        table.update(new)
+        new = self.encode_pieces(set().union(*matches).difference(self.known))
+        self.known.update(new)
+        coded = [b"".join(map(self.known.__getitem__, found)) for found in matches]
         # Frequent matches come early, so those that find no more room are rare.
-        if len(self.known) < REMEMBERED:
-            self.known.update(new)
-        return [b"".join(map(table.__getitem__, found)) for found in matches]
-
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        for _ in range(len(self.known) - REMEMBERED):
+            self.known.popitem()  # the newest
+        return coded
 
 
 @lru_cache(maxsize=2)
@@ -139,7 +145,28 @@ def _codec(lines: bytes) -> ByteBpe:
     return ByteBpe(parse_ranks(lines))
 
 
-def _text_slices(texts: pa.Array, size: int = 1 << 23) -> Iterable[list[str]]:
+@lru_cache(maxsize=2)
+def _token_bytes(lines: bytes) -> pa.Array:
+    """The bytes of each token, at the place of its rank; null where no token has that rank."""
+    tokens = {rank: token for token, rank in parse_ranks(lines).items()}
+    return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
+
+
+def decode(lists: pa.ListArray, token_bytes: pa.Array) -> pa.Array:
+    """The joined bytes of each list of ids; a null list stays null."""
+    ids = lists.flatten()
+    found = token_bytes.take(ids)
+    if found.null_count:
+        raise ValueError("an id stands for no token")
+    # The tokens' bytes lie one after the other, so a text ends where its last token does.
+    _, offsets, data = found.buffers()
+    last = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()])
+    ends = np.frombuffer(offsets, np.int32)[found.offset:][last] if len(ids) else np.zeros(len(last), np.int32)
+    whole = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), data])
+    return pc.if_else(lists.is_valid(), whole, None)
+
+
+def _text_slices(texts: pa.Array, size: int = SLICE) -> Iterable[list[str]]:
     """The batch's texts in runs of about ``size`` characters, so that a batch of long texts needs little memory."""
     part, held = [], 0
     for text in texts:
@@ -148,7 +175,8 @@ def _text_slices(texts: pa.Array, size: int = 1 << 23) -> Iterable[list[str]]:
         if held >= size:
             yield part
             part, held = [], 0
-    yield part
+    if part:
+        yield part
 
 
 def encoder(spark: SparkSession, rank_file: str):
@@ -156,11 +184,13 @@ def encoder(spark: SparkSession, rank_file: str):
     lines = spark.sparkContext.broadcast(_read(rank_file))
 
     @arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(lines.value)
-        parts = [ids for part in _text_slices(texts) for ids in codec.encode(part)]
-        ends = np.cumsum([0, *(len(p) // 4 for p in parts)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), "<i4")))
+        for texts in batches:
+            for part in _text_slices(texts):
+                ids = codec.encode(part)
+                ends = np.cumsum([0, *(len(p) // 4 for p in ids)], dtype=np.int32)
+                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
     # Spark repeats a deterministic function inside each Python function of its result: decoding would encode again.
     return encode.asNondeterministic()
@@ -171,11 +201,13 @@ def decoder(spark: SparkSession, rank_file: str):
     lines = spark.sparkContext.broadcast(_read(rank_file))
 
     @arrow_udf("binary")
-    def decode(tokens: pa.Array) -> pa.Array:
-        codec = _codec(lines.value)
-        return pa.array([None if ids.as_py() is None else codec.decode(ids.values.to_numpy().tolist()) for ids in tokens], pa.binary())
+    def decode_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        token_bytes = _token_bytes(lines.value)
+        for tokens in batches:
+            for i in range(0, len(tokens), DECODED_ROWS):
+                yield decode(tokens.slice(i, DECODED_ROWS), token_bytes)
 
-    return decode
+    return decode_tokens
 
 
 def _read(path: str) -> bytes:

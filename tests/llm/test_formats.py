@@ -6,6 +6,7 @@ import zlib
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -35,6 +36,28 @@ def test_decoding_does_not_encode_again(docs, capsys):
     assert capsys.readouterr().out.count("encode(text") == 1
 
 
+def test_encoding_remembers_a_bounded_number_of_matches(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 50)
+    with open(os.path.join(VOCABULARIES, "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = bpe.parse_ranks(file.read())
+    codec = bpe.ByteBpe(ranks)
+    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(8)
+    for _ in range(3):
+        drawn = ["".join(rng.choices("theins' \n.\u00e9\u4e2d0", k=rng.randint(0, 300))) + "in" * rng.randint(0, 60) for _ in range(200)]
+        for text, ids in zip(drawn, codec.encode(drawn)):
+            assert np.frombuffer(ids, "<i4").tolist() == library.encode_ordinary(text)
+        assert len(codec.known) <= 50
+
+
+def test_decoding_keeps_nulls_and_empty_lists():
+    lists = pa.array([[0], None, [1, 2], [], None, [2]], pa.list_(pa.int32()))
+    tokens = pa.array([b"a", b"\xc3", b"\xa9b"])
+    assert bpe.decode(lists, tokens).to_pylist() == [b"a", None, b"\xc3\xa9b", b"", None, b"\xa9b"]
+    assert bpe.decode(lists.slice(1, 3), tokens).to_pylist() == [None, b"\xc3\xa9b", b""]
+    assert bpe.decode(lists.slice(3, 2), tokens).to_pylist() == [b"", None]
+
+
 def test_bins_hold_every_piece_once():
     lengths = np.random.default_rng(0).integers(1, 41, 3000)  # small pieces leave little open
     bins, offset = packing.place_pieces(lengths, 100)

@@ -10,10 +10,15 @@ that depends on the sequence length and not on the number of documents.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from operator import neg
 
 import numpy as np
 import pyarrow as pa
@@ -28,25 +33,27 @@ END_OF_TEXT = 2
 GROUP_PIECES = 40_000  # pieces packed together in one task, which holds their lengths
 CASE_MATTERS = b"<|", b"\xcc", b"\xcd"  # special tokens; first bytes of the combining marks U+0300 to U+036F
 CLOSING_MARKS = b".,;:!?#$*%&|<>)\"'"
+LETTERS = re.compile(rb"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")  # of ASCII and Latin-1
 REMEMBERED = 400_000  # tokenized words that a task keeps for later texts
 
 
 def best_filling(lengths: list[int], left: Counter, room: int) -> Counter:
     """How many pieces of each length to take so that their sum is as near to ``room`` as possible, and not above.
 
+    ``lengths`` come longest first.
     Bit ``s`` of ``sums`` tells whether some choice of the lengths seen so far adds up to ``s``.
     """
     sums, steps = 1, []
     mask = (1 << (room + 1)) - 1
-    for length in lengths:
+    for length in lengths[bisect_left(lengths, -room, key=neg):]:
         many = min(left[length], room // length)
         take = 1
-        while many and not sums >> room:
+        while many and sums.bit_length() <= room:
             take = min(take, many)
             steps.append((length, take, sums))
             sums |= (sums << (take * length)) & mask
             many, take = many - take, take * 2
-        if sums >> room:
+        if sums.bit_length() > room:
             break
     chosen, total = Counter(), sums.bit_length() - 1
     for length, take, before in reversed(steps):
@@ -69,7 +76,8 @@ def plan_bins(counts: dict[int, int], capacity: int = SEQUENCE) -> Iterator[tupl
         bins = min(left[length] // n for length, n in filling.items())
         for length, n in filling.items():
             left[length] -= bins * n
-        lengths = [length for length in lengths if left[length]]
+            if not left[length]:
+                del lengths[bisect_left(lengths, -length, key=neg)]
         yield bins, filling
 
 
@@ -136,23 +144,58 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
+        from tokenizers.models import BPE
+        from tokenizers.normalizers import Lowercase
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        parts = json.loads(definition)
+        model, suffix = parts["model"], parts["model"].get("end_of_word_suffix")
+        self.of_letters = None
+        if suffix and '"ByteLevel"' in json.dumps(parts["pre_tokenizer"]):
+            # Letters alone are never split before they are encoded, and of the rewriting only lower case concerns them.
+            # They come once each, so the model needs no memory of its own.
+            options = {name: value for name, value in model.items() if name not in ("type", "vocab", "merges") and value is not None}
+            merges = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+            self.of_letters = Tokenizer.from_str(definition)
+            self.of_letters.model = BPE(model["vocab"], merges, cache_capacity=0, **options)
+            self.of_letters.normalizer = Lowercase()
+            self.of_letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+            self.ends_word = np.zeros(max(model["vocab"].values()) + 1, bool)
+            self.ends_word[[i for token, i in model["vocab"].items() if token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {b"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         split = [_words(text) for text in texts]
-        table = {word: self.known.get(word) for word in set().union(*split)}
-        new = [word for word, ids in table.items() if ids is None]
-        parts = [_stem(word) for word in new]
-        ids_of = self._encode_words(list(set().union(*parts)))
-        table.update((word, ids_of[stem] + ids_of[marks]) for word, (stem, marks) in zip(new, parts))
+        new = set().union(*split).difference(self.known)
+        letters = set(filter(LETTERS.fullmatch, new))
+        parts = {word: _stem(word) for word in new - letters}
+        stems = set().union(*parts.values()).difference(self.known, letters)
+        plain_stems = set(filter(LETTERS.fullmatch, stems))
+        added = self._encode_letters(list(letters | plain_stems)) | self._encode_words(list(stems - plain_stems))
+        self.known.update(added)
+        self.known.update({word: self.known[stem] + self.known[marks] for word, (stem, marks) in parts.items()})
+        coded = [b"".join(map(self.known.__getitem__, found)) for found in split]
         # Frequent words come early, so those that find no more room are rare.
-        if len(self.known) < REMEMBERED:
-            self.known.update((word, table[word]) for word in new)
-        return [b"".join(map(table.__getitem__, found)) for found in split]
+        for _ in range(len(self.known) - REMEMBERED):
+            self.known.popitem()  # the newest
+        return coded
+
+    def _encode_letters(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of words that consist of ``LETTERS``: many are read as one line and told apart by the tokens that end a word."""
+        if self.of_letters is None:
+            return self._encode_words(words)
+        found = {}
+        for i in range(0, len(words), 20_000):
+            part = words[i:i + 20_000]
+            lines = [b" ".join(part[j:j + 50]).decode() for j in range(0, len(part), 50)]
+            coded = self.of_letters.encode_batch_fast(lines, add_special_tokens=False)
+            ids = np.fromiter(chain.from_iterable(line.ids for line in coded), "<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            found.update(zip(part, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends)), strict=True))
+        return found
 
     def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
         found = {}

@@ -120,6 +120,21 @@ def test_words_get_the_ids_of_the_library():
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_tokenizing_remembers_a_bounded_number_of_words(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 50)
+    file = os.path.join(VOCABULARIES, "word_bpe_49k.json")
+    with open(file, encoding="utf-8") as definition:
+        words = packing.WordTokenizer(definition.read())
+    library = Tokenizer.from_file(file)
+    rng = random.Random(9)
+    letters = "theinsTHEINS" + "".join(chr(i) for i in range(0xc0, 0x100))  # with two signs that are no letters
+    for _ in range(3):
+        drawn = [" ".join("".join(rng.choices(letters, k=rng.randint(1, 9))) + rng.choice(["", "", ".", "9"]) for _ in range(20)) for _ in range(200)]
+        for text, ids in zip(drawn, words.encode(drawn)):
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(words.known) <= 50
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, F.repeat(F.lit("ab"), (F.col("id") % 50).cast("int"))).alias("text"))
     placed = sharding.place_in_shards(sharding.order_keys(rows).checkpoint(), 7).toPandas()

@@ -125,3 +125,20 @@ def test_copies_do_not_hide_what_an_edited_text_shares(spark):
     prints = fingerprints.fingerprint_texts(docs, fingerprints.lexicon(docs)).filter(F.col("doc_id").isin(0, 1049, 1050))
     first, copy, edited = [r.text for r in prints.orderBy("doc_id").collect()]
     assert first == copy and spark.range(1).select(fingerprints.likeness(F.lit(first), F.lit(edited))).first()[0] > 0.3
+
+
+def test_fingerprints_shuffle_little_more_than_the_texts(spark):
+    # Made up: texts of words over one vocabulary, where a few words are in most texts.
+    rng = np.random.default_rng(1)
+    texts = [" ".join(f"{w * 2654435761 % 2**32:x}" for w in (5_000 * rng.random(300) ** 3).astype(int)) for _ in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+
+    def shuffled():
+        stages = spark.sparkContext._jsc.sc().statusStore().stageList(None, False, False, spark.sparkContext._gateway.new_array(spark._jvm.double, 0), None)
+        return sum(stages.apply(i).shuffleWriteBytes() for i in range(stages.size()))
+
+    path = new_workspace(spark, "test-texts")
+    docs.write.parquet(path)
+    docs, before = spark.read.parquet(path), shuffled()
+    fingerprints.fingerprint_texts(docs, fingerprints.lexicon(docs)).write.format("noop").mode("overwrite").save()
+    assert shuffled() - before < 1.3 * sum(map(len, texts))
